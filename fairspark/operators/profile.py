@@ -366,3 +366,40 @@ def approx_categorical_profile(df: DataFrame, columns: Sequence[str] | None = No
     wide = df.agg(*aggs)
     items = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls"), F.col(f"_d{i}").alias("distinct_estimate")) for i, c in enumerate(cols)]
     return wide.select(F.inline(F.array(*items)))
+
+
+def quality_by(df: DataFrame, by: Sequence[str], protected: Sequence[str]) -> DataFrame:
+    """The quality score per slice: missing cells, duplicate rows and imbalanced `protected`
+    columns counted within each slice (one aggregate, one all-column grouping, value counts)."""
+    fields = df.schema.fields
+    ncols = len(fields)
+    nulls = None
+    for f in fields:
+        c = F.when(null_cell(f.name, f.dataType), 1).otherwise(0)
+        nulls = c if nulls is None else nulls + c
+    base = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), F.sum(nulls).alias("_nulls"))
+    dup_groups = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
+    dups = dup_groups.groupBy(*by).agg(F.sum(F.col("_c") - 1).alias("_dups"))
+    imb_parts = []
+    for c in protected:
+        vc = df.filter(col(c).isNotNull()).groupBy(*by, col(c).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+        top = vc.groupBy(*by).agg((r2(F.lit(100.0) * F.max("_c") / F.sum("_c")) > F.lit(IMBALANCE_PCT)).cast("int").alias("_imb"))
+        imb_parts.append(top)
+    imb = imb_parts[0]
+    for p in imb_parts[1:]:
+        imb = imb.unionByName(p)
+    imb = imb.groupBy(*by).agg(F.sum("_imb").alias("_imbalanced"))
+    if by:
+        x = base.join(dups, list(by), "left").join(imb, list(by), "left")
+    else:
+        x = base.crossJoin(dups).crossJoin(imb)
+    rows = F.col("_rows").cast("double")
+    miss = F.coalesce(F.try_divide(F.lit(100.0) * F.col("_nulls"), rows * F.lit(float(ncols))), F.lit(0.0))
+    dup = F.coalesce(F.try_divide(F.lit(100.0) * F.coalesce(F.col("_dups"), F.lit(0)), rows), F.lit(0.0))
+    nimb = F.coalesce(F.col("_imbalanced"), F.lit(0)).cast("int")
+    score = F.greatest(
+        round_int(F.lit(100.0) - F.least(F.lit(2.0) * miss, F.lit(30.0)) - F.least(F.lit(2.0) * dup, F.lit(20.0))
+                  - F.least(F.lit(10.0) * nimb, F.lit(20.0))),
+        F.lit(0),
+    )
+    return x.select(*by, score.alias("quality_score"), r2(miss).alias("missing_pct"), r2(dup).alias("duplicate_pct"), nimb.alias("imbalanced"))
