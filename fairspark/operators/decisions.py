@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +20,11 @@ from fairspark.functions import r4, ratio, ratio_or_zero, severity_at_most
 from fairspark.operators.fairness import (
     DI_PASS,
     GROUP,
+    LABEL,
     PARITY_PASS,
     attach,
+    count_table,
+    is_count_table,
     label_metrics,
     metrics_long,
     round_int,
@@ -28,19 +32,28 @@ from fairspark.operators.fairness import (
 )
 
 
+def decision_counts(df: DataFrame, by: Sequence[str] = (), decision: str = "decision") -> DataFrame:
+    """The cached (slice, group, label, decision) count table of a decided table, or `df` itself
+    when it already is one. Every decision metric below is derived from it."""
+    if is_count_table(df):
+        return df
+    return count_table(df, by, extra=[F.col(decision).alias("decision")])
+
+
 def confusion_counts(df: DataFrame, by: Sequence[str] = (), decision: str = "decision", group: str | None = GROUP) -> DataFrame:
     """tp, fp, fn, tn and size per (slice[, group]) over rows with both a label and a decision."""
-    keys = [*by] + ([group] if group else [])
-    d = df.filter(F.col("y").isNotNull() & F.col(decision).isNotNull())
+    ct = decision_counts(df, by, decision)
+    keys = [*by] + ([GROUP] if group else [])
+    d = ct.filter(F.col(LABEL).isNotNull() & F.col("decision").isNotNull())
     if group:
-        d = d.filter(F.col(group).isNotNull())
-    y, p = F.col("y"), F.col(decision)
+        d = d.filter(F.col(GROUP).isNotNull())
+    y, p, r = F.col(LABEL), F.col("decision"), F.col("_rows")
     return d.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("size"),
-        F.count(F.when((y == 1) & (p == 1), True)).alias("tp"),
-        F.count(F.when((y == 0) & (p == 0), True)).alias("tn"),
-        F.count(F.when((y == 0) & (p == 1), True)).alias("fp"),
-        F.count(F.when((y == 1) & (p == 0), True)).alias("fn"),
+        F.sum(r).alias("size"),
+        F.sum(F.when((y == 1) & (p == 1), r).otherwise(0)).alias("tp"),
+        F.sum(F.when((y == 0) & (p == 0), r).otherwise(0)).alias("tn"),
+        F.sum(F.when((y == 0) & (p == 1), r).otherwise(0)).alias("fp"),
+        F.sum(F.when((y == 1) & (p == 0), r).otherwise(0)).alias("fn"),
     )
 
 
@@ -113,8 +126,10 @@ def group_error_rates(df: DataFrame, threshold: float = 0.5, by: Sequence[str] =
 
 def label_privilege(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per slice: privileged / unprivileged group by unrounded label rate (ties: smallest group)."""
-    agg = df.filter(F.col(GROUP).isNotNull()).groupBy(*by, GROUP).agg(
-        ratio(F.count(F.when(F.col("y") == 1, True)), F.count("y")).alias("raw")
+    ct = df if is_count_table(df) else count_table(df, by)
+    r = F.col("_rows")
+    agg = ct.filter(F.col(GROUP).isNotNull()).groupBy(*by, GROUP).agg(
+        ratio(F.sum(F.when(F.col(LABEL) == 1, r).otherwise(0)), F.sum(F.when(F.col(LABEL).isNotNull(), r).otherwise(0))).alias("raw")
     )
     g = F.col(GROUP)
     rated = F.col("raw").isNotNull()
@@ -126,8 +141,9 @@ def label_privilege(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _extreme_rates(df: DataFrame, by: Sequence[str], decision: str = "decision") -> DataFrame:
     """Per slice: the two label-chosen groups with their r4 TPR and FPR."""
-    perf = with_classification_rates(confusion_counts(df, by, decision)).select(*by, GROUP, "tpr", "fpr")
-    pri = label_privilege(df, by)
+    ct = decision_counts(df, by, decision)
+    perf = with_classification_rates(confusion_counts(ct, by)).select(*by, GROUP, "tpr", "fpr")
+    pri = label_privilege(ct, by)
     p = perf.withColumnRenamed(GROUP, "privileged").withColumnRenamed("tpr", "tpr_p").withColumnRenamed("fpr", "fpr_p")
     u = perf.withColumnRenamed(GROUP, "unprivileged").withColumnRenamed("tpr", "tpr_u").withColumnRenamed("fpr", "fpr_u")
     out = pri.join(p, [*by, "privileged"], "left").join(u, [*by, "unprivileged"], "left")
@@ -168,9 +184,11 @@ def equalized_odds(df: DataFrame, by: Sequence[str] = ("model_id",), decision: s
 
 def prediction_distribution(df: DataFrame, by: Sequence[str] = ("model_id",), decision: str = "decision") -> DataFrame:
     """Positive-decision share per (slice, group), with the slice's gap and decision DI."""
-    d = df.filter(F.col(decision).isNotNull() & F.col(GROUP).isNotNull())
+    ct = decision_counts(df, by, decision)
+    d = ct.filter(F.col("decision").isNotNull() & F.col(GROUP).isNotNull())
+    r = F.col("_rows")
     rows = d.groupBy(*by, GROUP).agg(
-        F.count(F.when(F.col(decision) == 1, True)).alias("positives"), F.count(F.lit(1)).alias("size")
+        F.sum(F.when(F.col("decision") == 1, r).otherwise(0)).alias("positives"), F.sum(r).alias("size")
     ).withColumn("positive_rate", r4(ratio_or_zero("positives", "size")))
     s = rows.groupBy(*by).agg(F.min("positive_rate").alias("_mn"), F.max("positive_rate").alias("_mx"))
     s = s.select(
@@ -185,6 +203,7 @@ def prediction_distribution(df: DataFrame, by: Sequence[str] = ("model_id",), de
 
 def audit_decisions(df: DataFrame, by: Sequence[str] = ("model_id",), decision: str = "decision") -> DataFrame:
     """The six-metric scorecard of a model's decisions with its decision DI and accuracy."""
+    df = decision_counts(df, by, decision)
     wide = six_metrics(df, by, decision)
     metrics = ["disparate_impact", "demographic_parity", "statistical_parity", "theil_index", "equal_opportunity", "equalized_odds"]
     long = metrics_long(wide, metrics, by)
@@ -200,6 +219,7 @@ def audit_decisions(df: DataFrame, by: Sequence[str] = ("model_id",), decision:
 
 def six_metrics(df: DataFrame, by: Sequence[str] = ("model_id",), decision: str = "decision") -> DataFrame:
     """Wide table per slice: the four label metrics plus equal opportunity and equalized odds."""
+    df = decision_counts(df, by, decision)
     lm = label_metrics(df, by).select(*by, "disparate_impact", "demographic_parity", "statistical_parity", "theil_index")
     eo = equal_opportunity(df, by, decision).select(*by, "equal_opportunity")
     eq = equalized_odds(df, by, decision).select(*by, "equalized_odds")
@@ -219,9 +239,10 @@ def roc_auc(df: DataFrame, by: Sequence[str] = ("model_id",), score: str = "scor
     s = F.col(score)
     d = df.filter(F.col("y").isNotNull() & s.isNotNull())
     b = F.least(F.greatest(F.floor(s * F.lit(float(buckets))), F.lit(0)), F.lit(buckets - 1)).cast("int")
+    # Distinct scores with their class counts; reused by the bucket totals and the ranking.
     per_score = d.groupBy(*by, b.alias("_b"), s.alias("_s")).agg(
         F.count(F.when(F.col("y") == 1, True)).alias("_pos"), F.count(F.when(F.col("y") == 0, True)).alias("_neg")
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     per_bucket = per_score.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
     wb = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_neg_before_bucket", F.coalesce(F.sum("_bneg").over(wb), F.lit(0)))
@@ -281,7 +302,8 @@ def agreement_comparison(df: DataFrame, key: str = "application_id", model: str
 
     Per (model, group): decisions, approvals and r4 approval rate on the shared cases; per model
     its decision DI over those rates and the share of its shared cases on which all models agree.
-    The per-case aggregate is keyed like the scored table, so it needs no extra shuffle.
+    The per-case aggregate is keyed like the scored table, so it needs no extra shuffle; one
+    group-sized aggregate (cached) then feeds the group rows and both per-model values.
     """
     d = df.filter(F.col(decision).isNotNull())
     per_case = d.groupBy(key).agg(
@@ -289,13 +311,16 @@ def agreement_comparison(df: DataFrame, key: str = "application_id", model: str
         (F.min(decision) == F.max(decision)).alias("_agree"),
     ).filter(F.col("_models") >= 2)
     shared = d.join(per_case.select(key, "_agree"), key)
-    rows = shared.filter(F.col(GROUP).isNotNull()).groupBy(model, GROUP).agg(
-        F.count(F.lit(1)).alias("decisions"), F.count(F.when(F.col(decision) == 1, True)).alias("approvals")
-    ).withColumn("approval_rate", r4(ratio_or_zero("approvals", "decisions")))
+    cells = shared.groupBy(model, GROUP).agg(
+        F.count(F.lit(1)).alias("decisions"),
+        F.count(F.when(F.col(decision) == 1, True)).alias("approvals"),
+        F.count(F.when(F.col("_agree"), True)).alias("_agreed"),
+    ).cache()
+    rows = cells.filter(F.col(GROUP).isNotNull()).withColumn("approval_rate", r4(ratio_or_zero("approvals", "decisions")))
     di = rows.groupBy(model).agg(F.min("approval_rate").alias("_mn"), F.max("approval_rate").alias("_mx")).select(
         model, F.when(F.col("_mx") == 0, F.lit(0.0)).otherwise(r4(F.col("_mn") / F.col("_mx"))).alias("predicted_di")
     )
-    agree = shared.groupBy(model).agg(r4(F.avg(F.col("_agree").cast("double"))).alias("agreement"))
+    agree = cells.groupBy(model).agg(r4(ratio_or_zero(F.sum("_agreed"), F.sum("decisions"))).alias("agreement"))
     return rows.join(di, model, "left").join(agree, model, "left").select(
         model, GROUP, "decisions", "approvals", "approval_rate", "predicted_di", "agreement"
     )

@@ -57,15 +57,35 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     return out.drop(*[f"_s_{b}" for b in by])
 
 
+def count_table(df: DataFrame, by: Sequence[str] = (), group: str = GROUP, label: str = LABEL,
+                extra: Sequence[str] = ()) -> DataFrame:
+    """Rows per (slice, group, label[, extra keys]), null keys kept: the one row-level aggregate
+    every metric is derived from. It is group-sized, so it is cached: a query that derives
+    several metrics from it scans and shuffles the row-level input once."""
+    keys = [*by, F.col(group).alias(GROUP), F.col(label).alias(LABEL), *extra]
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).cache()
+
+
+def is_count_table(df: DataFrame) -> bool:
+    return "_rows" in df.columns
+
+
+def counts_of(df: DataFrame, by: Sequence[str] = (), group: str = GROUP, label: str = LABEL) -> DataFrame:
+    """The count table of `df`, or `df` itself when it already is one."""
+    return df if is_count_table(df) else count_table(df, by, group, label)
+
+
 def group_counts(df: DataFrame, by: Sequence[str] = (), group: str = GROUP, label: str = LABEL) -> DataFrame:
     """Counts per (slice, group): n rows, labelled rows, positives; plus `total`, all rows of the slice.
 
-    Rows without a group count only in `total`.
+    Rows without a group count only in `total`. Accepts row-level data or its count table.
     """
-    agg = df.groupBy(*by, F.col(group).alias(GROUP)).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.col(label)).alias("labelled"),
-        F.count(F.when(F.col(label) == 1, True)).alias("positives"),
+    ct = counts_of(df, by, group, label)
+    y, r = F.col(LABEL), F.col("_rows")
+    agg = ct.groupBy(*by, GROUP).agg(
+        F.sum(r).alias("n"),
+        F.sum(F.when(y.isNotNull(), r).otherwise(0)).alias("labelled"),
+        F.sum(F.when(y == 1, r).otherwise(0)).alias("positives"),
     )
     w = _slice_window(by)
     return agg.withColumn("total", F.sum("n").over(w)).filter(F.col(GROUP).isNotNull())
@@ -220,8 +240,9 @@ def theil_from_counts(n: Column, positives: Column) -> Column:
 
 def theil_index(df: DataFrame, by: Sequence[str] = (), label: str = LABEL) -> DataFrame:
     """Theil index of the favourable outcome over all rows of each slice (groups ignored)."""
-    agg = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col(label) == 1, True)).alias("_p")
+    ct = counts_of(df, by, label=label)
+    agg = ct.groupBy(*by).agg(
+        F.sum("_rows").alias("_n"), F.sum(F.when(F.col(LABEL) == 1, F.col("_rows")).otherwise(0)).alias("_p")
     )
     t = theil_from_counts(F.col("_n"), F.col("_p"))
     return agg.select(
@@ -248,8 +269,9 @@ def detect_bias(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def bias_verdict(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One verdict per slice from DI, DP, strict SPD and representation, with advice."""
-    d = _disparity(df, by).select(*by, "groups", "di_passed", "dp_passed", "severity")
-    rep = representation(df, by).groupBy(*by).agg(F.max("imbalanced").alias("imbalanced"))
+    ct = counts_of(df, by)
+    d = _disparity(ct, by).select(*by, "groups", "di_passed", "dp_passed", "severity")
+    rep = representation(ct, by).groupBy(*by).agg(F.max("imbalanced").alias("imbalanced"))
     out = d.join(rep, list(by), "left") if by else d.crossJoin(F.broadcast(rep))
     ok = F.col("groups") >= 2
     passed = F.col("di_passed") & F.col("dp_passed")
@@ -277,12 +299,13 @@ def bias_verdict(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def label_metrics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The suite's four label-basis metrics per slice, wide: DI, DP, SPD (privileged and
     unprivileged by unrounded rate, values from rounded rates) and the Theil index."""
-    rates = with_rates(group_counts(df, by))
+    ct = counts_of(df, by)
+    rates = with_rates(group_counts(ct, by))
     s = rate_summary(rates, by)
     r = rates.select(*by, F.col(GROUP).alias("_g"), "rate")
     s = s.join(r.withColumnRenamed("_g", "priv_raw").withColumnRenamed("rate", "priv_rate"), [*by, "priv_raw"], "left")
     s = s.join(r.withColumnRenamed("_g", "unpriv_raw").withColumnRenamed("rate", "unpriv_rate"), [*by, "unpriv_raw"], "left")
-    th = theil_index(df, by).select(*by, "theil_index")
+    th = theil_index(ct, by).select(*by, "theil_index")
     s = s.join(th, list(by), "left") if by else s.crossJoin(F.broadcast(th))
     pr, ur = F.col("priv_rate"), F.col("unpriv_rate")
     return s.select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -279,6 +280,8 @@ def profile_dataset(df: DataFrame) -> dict[str, DataFrame]:
     all columns for duplicates, and per-attribute value counts; the summary is built from them.
     """
     fields = df.schema.fields
+    # One read of the input feeds every part: it is persisted (memory, then disk) on first use.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     nulls = null_counts(df)
     dups = duplicate_rows(df)
     prot = protected_attributes(df)

@@ -130,9 +130,10 @@ def mitigation_effect(before_after: DataFrame, by: Sequence[str] = ("model_id",
             F.count(F.when((y == 0) & (d == 0), True)).alias(f"_tn_{c}"),
         ]
 
+    # Group-sized; cached so the per-slice summary and the group rows share one scan.
     agg = before_after.filter(F.col(GROUP).isNotNull()).groupBy(*by, GROUP).agg(
         F.count(F.lit(1)).alias("_n"), *counts("before"), *counts("after")
-    )
+    ).cache()
     for c in ("before", "after"):
         agg = (
             agg.withColumn(f"_share_{c}", ratio_or_zero(f"_pos_{c}", "_n"))
@@ -183,7 +184,8 @@ def threshold_sweep(df: DataFrame, by: Sequence[str] = ("model_id",), grid: Sequ
     grid = list(grid if grid is not None else sweep_grid())
     all_t = grid + list(extra_thresholds)
     ks = list(range(len(grid))) + [-(i + 1) for i in range(len(extra_thresholds))]
-    wide = _at_grid(df, [*by, GROUP, "y"], all_t)
+    # One scan for the whole grid; the aggregate is group-sized and feeds two summaries.
+    wide = _at_grid(df, [*by, GROUP, "y"], all_t).cache()
     items = [F.struct(F.lit(k).alias("k"), F.lit(float(t)).alias("threshold"), F.col(f"_c{i}").alias("c")) for i, (k, t) in enumerate(zip(ks, all_t))]
     long = wide.select(*by, GROUP, "y", "_n", F.inline(F.array(*items)))
     y = F.col("y")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,16 +66,17 @@ def slice_audit(apps: DataFrame, by: list[str]) -> DataFrame:
     """Per slice of current applications: rows, the four label metrics, the 0-100 fairness score,
     the data quality score and the group rates, as one history row each."""
     lab = with_roles(apps)
-    m = fx.label_metrics(lab, by)
+    ct = fx.count_table(lab, by)
+    m = fx.label_metrics(ct, by)
     passed = F.lit(0)
     for name in ["disparate_impact", "demographic_parity", "statistical_parity", "theil_index"]:
         passed = passed + F.coalesce(fx.metric_passed(name, F.col(name)).cast("int"), F.lit(0))
     m = m.withColumn("fairness_score", F.rint(F.lit(100.0) * passed / F.lit(4.0)))
     q = px.quality_by(apps, by, PROTECTED_PROFILE)
-    rates = fx.group_rates(lab, by).groupBy(*by).agg(
+    rates = fx.group_rates(ct, by).groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct("group_value", "rate"))).alias("group_rates")
     )
-    rows = lab.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
+    rows = ct.groupBy(*by).agg(F.sum("_rows").alias("rows"))
     out = rows.join(m, by, "left").join(q, by, "left").join(rates, by, "left") if by else rows.crossJoin(m).crossJoin(q).crossJoin(rates)
     return out
 
@@ -117,7 +119,8 @@ def record_audits(spark: SparkSession, data_dir: str, run_id: str = "loan-audit"
     Record ids derive from (run_id, slice), and only ids absent from the history are appended,
     so rerunning a run (also after a stop mid-way) adds no duplicates.
     """
-    apps = current_applications(read_table(spark, data_dir, APPLICATIONS))
+    # The current applications feed every slice's metrics and quality parts: read them once.
+    apps = current_applications(read_table(spark, data_dir, APPLICATIONS)).persist(StorageLevel.MEMORY_AND_DISK)
     path = history or table_dir(spark, "audit_history", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
     new = _history_rows(apps, run_id, user_name, APPLICATIONS)
     existing = read_parquet_or_none(spark, path)
