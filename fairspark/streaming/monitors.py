@@ -17,18 +17,23 @@ fairness_by_day_stream
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fairspark.functions import day_of, group_value, nan_to_null, r4, yes_no_label
 from fairspark.operators import fairness as fx
 from fairspark.sources.workspace import read_parquet_or_none
 
+# The per-application state function runs in Python workers; pickling this module by value
+# lets workers run it even where the package is not installed next to Spark.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _run(query_builder, checkpoint: str, trigger_once: bool = True):
     q = query_builder.option("checkpointLocation", checkpoint)
