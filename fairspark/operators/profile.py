@@ -274,7 +274,8 @@ def quality_score(df: DataFrame, keywords: Sequence[str] = PROTECTED_KEYWORDS) -
 
 
 def profile_dataset(df: DataFrame) -> dict[str, DataFrame]:
-    """The full profile as named parts plus a one-row `summary`.
+    """The full profile as named parts plus a one-row `summary`; `input` is the persisted input
+    (release it with `unpersist()` when the parts are no longer needed).
 
     The parts share three row-level jobs: one wide aggregate of null counts, one grouping over
     all columns for duplicates, and per-attribute value counts; the summary is built from them.
@@ -313,6 +314,7 @@ def profile_dataset(df: DataFrame) -> dict[str, DataFrame]:
         "target_candidates": targets,
         "quality": quality.drop("null_cells"),
         "summary": summary,
+        "input": df,
     }
 
 

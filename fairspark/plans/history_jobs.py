@@ -127,6 +127,7 @@ def record_audits(spark: SparkSession, data_dir: str, run_id: str = "loan-audit"
     if existing is not None:
         new = new.join(existing.select("result_id"), "result_id", "left_anti")
     new.write.mode("append").partitionBy("user_name").parquet(path)
+    apps.unpersist()
     stored = spark.read.parquet(path)
     ids = _history_rows(apps, run_id, user_name, APPLICATIONS).select("result_id")
     mine = stored.join(ids, "result_id", "left_semi")

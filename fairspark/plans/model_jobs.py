@@ -4,6 +4,7 @@ train-and-audit request."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,11 +54,19 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.fit_scaler(mo.stratified_split(rows, KEY), names)
 
 
+def _small_result(spark: SparkSession, df: DataFrame, *cached: DataFrame) -> DataFrame:
+    """Materialise a result of a few rows, then release the row-level data cached for training."""
+    out = spark.createDataFrame(df.collect(), df.schema)
+    for c in cached:
+        c.unpersist()
+    return out
+
+
 def _train(spark: SparkSession, data_dir: str, model_type: str) -> DataFrame:
     scaled, _, _, _ = _scaled(spark, data_dir)
-    scaled = scaled.cache()
+    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     model = mo.fit(scaled, model_type)
-    return mo.split_metrics(mo.score(model, scaled))
+    return _small_result(spark, mo.split_metrics(mo.score(model, scaled)), scaled)
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +88,7 @@ def train_reweighed(spark: SparkSession, data_dir: str, model_type: str = "logis
         raise ValueError(f"unknown model type {model_type!r}")
     scaled, _, _, _ = _scaled(spark, data_dir)
     weights = mx.reweigh(_current(spark, data_dir)).select(KEY, "sample_weight")
-    scaled = scaled.join(weights, KEY, "left").cache()
+    scaled = scaled.join(weights, KEY, "left").persist(StorageLevel.MEMORY_AND_DISK)
     model = mo.fit(scaled, model_type, weight_col="sample_weight")
     scored = mo.score(model, scaled)
     m = mo.split_metrics(scored)
@@ -87,7 +96,7 @@ def train_reweighed(spark: SparkSession, data_dir: str, model_type: str = "logis
     di = rates.groupBy("split").agg(F.min("_r").alias("_mn"), F.max("_r").alias("_mx")).select(
         "split", F.when(F.col("_mx") == 0, F.lit(0.0)).otherwise(r4(F.col("_mn") / F.col("_mx"))).alias("decision_di")
     )
-    return m.join(di, "split", "left")
+    return _small_result(spark, m.join(di, "split", "left"), scaled)
 
 
 def score_table(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) -> DataFrame:
@@ -116,7 +125,7 @@ def train_audit_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train-and-audit request: fit logistic regression, score every labelled row, save and
     reload the model, and report confusion counts per (gender group, split)."""
     scaled, scaler, dictionary, names = _scaled(spark, data_dir)
-    scaled = scaled.cache()
+    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     model = mo.fit(scaled, "logistic")
     path = run_dir(spark, "models", "train_audit")
     mo.save_bundle(path, model, dictionary, scaler, names, "logistic")
@@ -130,5 +139,5 @@ def train_audit_route(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when((y == 1) & (d == 0), True)).alias("fn"),
         F.count(F.when((y == 0) & (d == 0), True)).alias("tn"),
     )
-    return out.withColumn("positive_rate", r4((F.col("tp") + F.col("fp")) / F.col("n")))
+    return _small_result(spark, out.withColumn("positive_rate", r4((F.col("tp") + F.col("fp")) / F.col("n"))), scaled)
 

@@ -49,8 +49,13 @@ def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-row summary of the full profile (the other parts are in the returned dict)."""
-    return px.profile_dataset(_raw(spark, data_dir))["summary"]
+    """The one-row summary of the full profile, computed from one persisted read of the feed
+    (the operator also returns the other parts by name)."""
+    raw = _raw(spark, data_dir)
+    parts = px.profile_dataset(raw)
+    summary = spark.createDataFrame(parts["summary"].collect(), parts["summary"].schema)
+    parts["input"].unpersist()
+    return summary
 
 
 def approx_categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
