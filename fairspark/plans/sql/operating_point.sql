@@ -17,7 +17,7 @@ s AS (
   SELECT ls.model_id, ls.application_id, ls.score, ls.decision, lab.group_value, lab.y, lab.branch_code
   FROM ls JOIN lab USING (application_id)
 ),
-grid AS (SELECT CAST(k AS INTEGER) AS k, 0.05::DOUBLE + k * ((0.95::DOUBLE - 0.05::DOUBLE) / 32) AS t FROM range(0, 33) r(k)),
+grid AS (SELECT CAST(k AS INTEGER) AS k, 0.05::DOUBLE + k * 0.9::DOUBLE / 32 AS t FROM range(0, 33) r(k)),
 ev AS (SELECT s.model_id, s.group_value, s.y, grid.k, grid.t, CASE WHEN s.score >= grid.t THEN 1 ELSE 0 END AS d FROM s, grid),
 tot AS (
   SELECT model_id, k, any_value(t) AS t, count(*) AS rows_,

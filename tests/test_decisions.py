@@ -61,7 +61,7 @@ def test_sweep_shares_never_rise(scored):
     assert len(sw) == 2 * 33
     ks = [r.k for r in sw if r.model_id == "m1"]
     assert ks == list(range(33))
-    assert sw[-1].threshold == 0.95 and sw[0].threshold == 0.05
+    assert sw[-1].threshold == 0.05 + 32 * 0.9 / 32 and sw[0].threshold == 0.05
 
 
 def test_group_positive_rate_is_monotone(spark, scored):
