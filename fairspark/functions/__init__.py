@@ -33,7 +33,7 @@ def quote(name: str) -> str:
 def round_half_even(c: Column | str, digits: int) -> Column:
     """Round half-even to `digits` decimals: rint(x * 10^d) / 10^d, with -0.0 folded to 0.0."""
     scale = float(10**digits)
-    return F.rint(col(c).cast("double") * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
+    return F.rint(col(c) * scale) / scale + 0.0
 
 
 def r2(c: Column | str) -> Column:
@@ -54,12 +54,13 @@ def round_int(c: Column | str) -> Column:
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:
-    """num / den as a double; null when den is 0 or either side is null."""
-    return F.try_divide(col(num).cast("double"), col(den).cast("double"))
+    """num / den as a double (numeric division in Spark SQL is fractional); null when den is 0
+    or either side is null."""
+    return F.try_divide(col(num), col(den))
 
 
 def ratio_or_zero(num: Column | str, den: Column | str) -> Column:
-    """num / den, 0.0 when the denominator is 0 (the reference's zero-division rule)."""
+    """num / den, 0.0 when the denominator is 0 (the metrics' zero-denominator rule)."""
     return F.coalesce(ratio(num, den), F.lit(0.0))
 
 

@@ -22,16 +22,16 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_roles(current_applications(read_table(spark, data_dir, APPLICATIONS)))
 
 
-def _features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
+def _features(spark: SparkSession, data_dir: str, cur: DataFrame | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
     """Labelled rows with features (codes taken over all current rows), the dictionary, names."""
-    cur = _current(spark, data_dir)
+    cur = cur if cur is not None else _current(spark, data_dir)
     names = mo.feature_columns(cur.drop("group_value", "y"), EXCLUDED)
-    rows, dictionary = mo.prepare_features(cur, names, KEY)
+    rows, dictionary = mo.prepare_features(cur, names, KEY, keep=["y", "group_value"])
     return rows.filter(F.col("y").isNotNull()), dictionary, names
 
 
-def _scaled(spark: SparkSession, data_dir: str):
-    rows, dictionary, names = _features(spark, data_dir)
+def _scaled(spark: SparkSession, data_dir: str, cur: DataFrame | None = None):
+    rows, dictionary, names = _features(spark, data_dir, cur)
     split = mo.stratified_split(rows, KEY)
     scaler = mo.fit_scaler(split, names)
     # Only the key, label, group, split and vectors travel into training and scoring.
@@ -62,11 +62,17 @@ def _small_result(spark: SparkSession, df: DataFrame, *cached: DataFrame) -> Dat
     return out
 
 
+def _persisted_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current applications, read once: the code dictionary and the feature rows both scan them."""
+    return _current(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _train(spark: SparkSession, data_dir: str, model_type: str) -> DataFrame:
-    scaled, _, _, _ = _scaled(spark, data_dir)
+    cur = _persisted_current(spark, data_dir)
+    scaled, _, _, _ = _scaled(spark, data_dir, cur)
     scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     model = mo.fit(scaled, model_type)
-    return _small_result(spark, mo.split_metrics(mo.score(model, scaled)), scaled)
+    return _small_result(spark, mo.split_metrics(mo.score(model, scaled)), scaled, cur)
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +92,9 @@ def train_reweighed(spark: SparkSession, data_dir: str, model_type: str = "logis
     across gender groups per split."""
     if model_type not in mo.MODEL_TYPES:
         raise ValueError(f"unknown model type {model_type!r}")
-    scaled, _, _, _ = _scaled(spark, data_dir)
-    weights = mx.reweigh(_current(spark, data_dir)).select(KEY, "sample_weight")
+    cur = _persisted_current(spark, data_dir)
+    scaled, _, _, _ = _scaled(spark, data_dir, cur)
+    weights = mx.reweigh(cur).select(KEY, "sample_weight")
     scaled = scaled.join(weights, KEY, "left").persist(StorageLevel.MEMORY_AND_DISK)
     model = mo.fit(scaled, model_type, weight_col="sample_weight")
     scored = mo.score(model, scaled)
@@ -96,7 +103,7 @@ def train_reweighed(spark: SparkSession, data_dir: str, model_type: str = "logis
     di = rates.groupBy("split").agg(F.min("_r").alias("_mn"), F.max("_r").alias("_mx")).select(
         "split", F.when(F.col("_mx") == 0, F.lit(0.0)).otherwise(r4(F.col("_mn") / F.col("_mx"))).alias("decision_di")
     )
-    return _small_result(spark, m.join(di, "split", "left"), scaled)
+    return _small_result(spark, m.join(di, "split", "left"), scaled, cur)
 
 
 def score_table(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) -> DataFrame:
@@ -107,7 +114,7 @@ def score_table(spark: SparkSession, data_dir: str, bundle_dir: str | None = Non
     path = bundle_dir or run_dir(spark, "models", "logistic")
     mo.save_bundle(path, model, dictionary, scaler, names, "logistic")
     loaded, d2, s2, names2 = mo.load_bundle(spark, path)
-    rows, _ = mo.prepare_features(_current(spark, data_dir), names2, KEY, d2)
+    rows, _ = mo.prepare_features(_current(spark, data_dir), names2, KEY, d2, keep=["y", "group_value"])
     rows = rows.filter(F.col("y").isNotNull())
     split = mo.stratified_split(rows, KEY)
     out = mo.score(loaded, mo.apply_scaler(split, s2))
@@ -115,16 +122,21 @@ def score_table(spark: SparkSession, data_dir: str, bundle_dir: str | None = Non
 
 
 def feature_importance(spark: SparkSession, data_dir: str, model_type: str = "logistic") -> DataFrame:
-    scaled, _, _, names = _scaled(spark, data_dir)
+    cur = _persisted_current(spark, data_dir)
+    scaled, _, _, names = _scaled(spark, data_dir, cur)
+    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     model = mo.fit(scaled, model_type)
     top = mo.importances(model, names)
+    scaled.unpersist()
+    cur.unpersist()
     return spark.createDataFrame(top, "rank int, feature string, importance double")
 
 
 def train_audit_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train-and-audit request: fit logistic regression, score every labelled row, save and
     reload the model, and report confusion counts per (gender group, split)."""
-    scaled, scaler, dictionary, names = _scaled(spark, data_dir)
+    cur = _persisted_current(spark, data_dir)
+    scaled, scaler, dictionary, names = _scaled(spark, data_dir, cur)
     scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     model = mo.fit(scaled, "logistic")
     path = run_dir(spark, "models", "train_audit")
@@ -139,5 +151,5 @@ def train_audit_route(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when((y == 1) & (d == 0), True)).alias("fn"),
         F.count(F.when((y == 0) & (d == 0), True)).alias("tn"),
     )
-    return _small_result(spark, out.withColumn("positive_rate", r4((F.col("tp") + F.col("fp")) / F.col("n"))), scaled)
+    return _small_result(spark, out.withColumn("positive_rate", r4((F.col("tp") + F.col("fp")) / F.col("n"))), scaled, cur)
 

@@ -16,7 +16,7 @@ from fairspark.plans import (
     profile_jobs,
 )
 from fairspark.plans.reference_sql import available, reference_sql
-from oracle_check import compare
+from sql_check import compare
 
 JOB_MODULES = [fairness_jobs, decision_jobs, profile_jobs, data_jobs, history_jobs, ingest_jobs]
 
