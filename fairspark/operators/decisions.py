@@ -248,7 +248,8 @@ def roc_auc(df: DataFrame, by: Sequence[str] = ("model_id",), score: str = "scor
     per_bucket = per_bucket.withColumn("_neg_before_bucket", F.coalesce(F.sum("_bneg").over(wb), F.lit(0)))
     ws = Window.partitionBy(*by, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     ranked = per_score.withColumn("_neg_below_in", F.coalesce(F.sum("_neg").over(ws), F.lit(0)))
-    ranked = ranked.join(per_bucket.select(*by, "_b", "_neg_before_bucket"), [*by, "_b"])
+    # Bucket offsets are slices x buckets rows: broadcast to the distinct-score rows.
+    ranked = ranked.join(F.broadcast(per_bucket.select(*by, "_b", "_neg_before_bucket")), [*by, "_b"])
     wins = F.col("_pos").cast("double") * (
         (F.col("_neg_before_bucket") + F.col("_neg_below_in")).cast("double") + F.lit(0.5) * F.col("_neg").cast("double")
     )
@@ -266,22 +267,16 @@ def median_decisions(df: DataFrame, value: str) -> DataFrame:
     """The suite's binarisation of a raw prediction: keep 0/1 values, else 1 at or above the median.
 
     Returns one row per distinct value (null included): rows, the median (null when the
-    values are already 0/1) and the decision (null value gives 0). The exact median comes
-    from the distinct-value histogram, so no task ever holds the raw column.
+    values are already 0/1) and the decision (null value gives 0). The exact median comes from
+    bucketed order statistics, so no task ever holds the raw column.
     """
+    from fairspark.operators.quantiles import exact_quantiles
+
     v = F.col(value)
     hist = df.groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("rows"))
-    nn = hist.filter(F.col("_v").isNotNull())
-    w = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = nn.withColumn("_cum", F.sum("rows").over(w)).withColumn("_n", F.sum("rows").over(Window.partitionBy()))
-    # Middle order statistics (1-based): lo = floor((n+1)/2), hi = ceil((n+1)/2).
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    med = cum.agg(
-        ((F.min(F.when(F.col("_cum") >= lo, F.col("_v"))) + F.min(F.when(F.col("_cum") >= hi, F.col("_v")))) / F.lit(2.0)).alias("median"),
-        F.max(F.when(~F.col("_v").isin(0, 1), True)).alias("_nonbinary"),
-    )
-    out = hist.crossJoin(F.broadcast(med))
+    med = exact_quantiles(df, [], value, [0.5], ["median"]).select("median")
+    flags = hist.agg(F.max(F.when(F.col("_v").isNotNull() & ~F.col("_v").isin(0, 1), True)).alias("_nonbinary"))
+    out = hist.crossJoin(F.broadcast(med)).crossJoin(F.broadcast(flags))
     nonbin = F.coalesce(F.col("_nonbinary"), F.lit(False))
     decision = (
         F.when(F.col("_v").isNull(), F.lit(0))

@@ -77,7 +77,8 @@ def within_group_ranks(long: DataFrame, keys: Sequence[str], value: str, tiebrea
     wk = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_b = per_b.withColumn("_start", F.coalesce(F.sum("_bc").over(wk), F.lit(0)))
     wr = Window.partitionBy(*keys, "_b").orderBy(value, tiebreak)
-    x = x.withColumn("_r", F.row_number().over(wr)).join(per_b.select(*keys, "_b", "_start"), [*keys, "_b"])
+    # Bucket offsets: keys x buckets rows, broadcast so a hot group is not a hot join partition.
+    x = x.withColumn("_r", F.row_number().over(wr)).join(F.broadcast(per_b.select(*keys, "_b", "_start")), [*keys, "_b"])
     return x.withColumn("_k", F.col("_start") + F.col("_r") - 1).drop("_b", "_r", "_start")
 
 
@@ -115,7 +116,8 @@ def repair_features(df: DataFrame, columns: Sequence[str], key: str, level: floa
     med = q.groupBy("_f", "_j").agg(F.median("_q").alias("_m"))
 
     # Target of each ranked value: M interpolated at (L-1)k / max(n_g-1, 1).
-    t = ranked.join(sizes.select("_f", GROUP, "_ng", "_L"), ["_f", GROUP])
+    # Group sizes are one row per (column, group); broadcast, as groups can be very uneven.
+    t = ranked.join(F.broadcast(sizes.select("_f", GROUP, "_ng", "_L")), ["_f", GROUP])
     tpos = ((F.col("_L") - 1) * F.col("_k") / F.greatest(F.col("_ng") - 1, F.lit(1))).cast("double")
     t = t.withColumn("_tp", tpos).withColumn("_tlo", F.floor("_tp")).withColumn("_thi", F.ceil("_tp"))
     mlo = med.select("_f", F.col("_j").alias("_tlo"), F.col("_m").alias("_mlo"))

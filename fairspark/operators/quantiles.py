@@ -32,14 +32,16 @@ def cumulative_ranks(vc: DataFrame, keys: Sequence[str], buckets: int = DEFAULT_
     """Adds `_end` (rank of the last copy of each distinct value, 1-based) and `_n` (values per key)."""
     probs = [i / buckets for i in range(1, buckets)]
     bounds = vc.groupBy(*keys).agg(F.percentile_approx("_v", probs, 1000).alias("_bounds"))
-    x = vc.join(bounds, list(keys)) if keys else vc.crossJoin(F.broadcast(bounds))
+    # Boundaries are one row per key and bucket counts one row per (key, bucket): both are
+    # bounded by keys x buckets, so they are broadcast to the value-level rows.
+    x = vc.join(F.broadcast(bounds), list(keys)) if keys else vc.crossJoin(F.broadcast(bounds))
     x = x.withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))).drop("_bounds")
     per_b = x.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     wk = Window.partitionBy(*keys) if keys else Window.partitionBy()
     per_b = per_b.withColumn(
         "_start", F.coalesce(F.sum("_bc").over(wk.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).withColumn("_n", F.sum("_bc").over(wk))
-    x = x.join(per_b.select(*keys, "_b", "_start", "_n"), [*keys, "_b"])
+    x = x.join(F.broadcast(per_b.select(*keys, "_b", "_start", "_n")), [*keys, "_b"])
     wb = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     return x.withColumn("_end", F.col("_start") + F.sum("_c").over(wb))
 

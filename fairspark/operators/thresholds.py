@@ -75,8 +75,10 @@ def apply_thresholds(df: DataFrame, thresholds: DataFrame, by: Sequence[str] = (
                      default: float = BASELINE_THRESHOLD) -> DataFrame:
     """Row decision = score >= its (slice, group) threshold; rows with no group or no threshold use
     `default`. The thresholds table is group-sized and joins by key."""
+    # One threshold per (slice, group): bounded by groups, broadcast to the scored rows, whose
+    # group and model keys are very uneven.
     t = thresholds.select(*by, GROUP, F.col("threshold").alias("_t"))
-    out = df.join(t, [*by, GROUP], "left")
+    out = df.join(F.broadcast(t), [*by, GROUP], "left")
     thr = F.coalesce(F.col("_t"), F.lit(float(default)))
     return out.withColumn("threshold", thr).withColumn(
         "decision", F.when(F.col("score") >= F.col("threshold"), F.lit(1)).otherwise(F.lit(0))
@@ -98,8 +100,9 @@ def reject_option_params(df: DataFrame, by: Sequence[str] = ("model_id",)) -> Da
 def reject_option(df: DataFrame, by: Sequence[str] = ("model_id",), margin: float = REJECT_MARGIN) -> DataFrame:
     """Near the boundary (|score - 0.5| <= margin) the unprivileged group gets 1 and the
     privileged group 0; other rows keep the baseline decision. Equal rates change nothing."""
+    # One parameter row per slice, broadcast to the scored rows.
     p = reject_option_params(df, by)
-    out = df.join(p, list(by), "left") if by else df.crossJoin(F.broadcast(p))
+    out = df.join(F.broadcast(p), list(by), "left") if by else df.crossJoin(F.broadcast(p))
     s = F.col("score")
     base = threshold_decision(s, BASELINE_THRESHOLD)
     near = s.isNotNull() & (F.abs(s - F.lit(BASELINE_THRESHOLD)) <= F.lit(float(margin))) & F.coalesce(F.col("_differs"), F.lit(False))
