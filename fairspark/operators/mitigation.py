@@ -62,24 +62,36 @@ def reweighing_effect(weighted: DataFrame, label: str = "y") -> DataFrame:
     )
 
 
+KEY_BUCKET_BITS = 11
+
+
 def within_group_ranks(long: DataFrame, keys: Sequence[str], value: str, tiebreak: str, buckets: int = RANK_BUCKETS) -> DataFrame:
     """Adds `_k`, the exact 0-based rank of each row within `keys` by (value, tiebreak).
 
-    Rows are cut into value buckets at approximate quantiles of the first key (the feature),
-    ranked inside (keys, bucket), and offset by the counts of lower buckets.
+    rank = rows of the same keys with a smaller value (from value counts, where a value held by
+    many rows is one row) + rows with the same value in lower tiebreak ranges + the row number
+    inside its (value, tiebreak range). Tiebreak ranges are the top bits of an integral
+    tiebreak, so a value shared by a third of the table is still spread over many tasks.
     """
-    feature = keys[0]
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = long.groupBy(feature).agg(F.percentile_approx(value, probs, 1000).alias("_bounds"))
-    x = long.join(F.broadcast(bounds), feature)
-    x = x.withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
-    per_b = x.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_bc"))
-    wk = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_b = per_b.withColumn("_start", F.coalesce(F.sum("_bc").over(wk), F.lit(0)))
-    wr = Window.partitionBy(*keys, "_b").orderBy(value, tiebreak)
-    # Bucket offsets: keys x buckets rows, broadcast so a hot group is not a hot join partition.
-    x = x.withColumn("_r", F.row_number().over(wr)).join(F.broadcast(per_b.select(*keys, "_b", "_start")), [*keys, "_b"])
-    return x.withColumn("_k", F.col("_start") + F.col("_r") - 1).drop("_b", "_r", "_start")
+    from fairspark.operators.quantiles import cumulative_ranks
+
+    v = F.col(value)
+    tb = F.col(tiebreak)
+    integral = long.schema[tiebreak].dataType.typeName() in ("long", "integer", "short", "byte")
+    kb = F.shiftright(tb.cast("long"), 64 - KEY_BUCKET_BITS) if integral else F.lit(0)
+    x = long.withColumn("_kb", kb)
+    # Rows per (keys, value, tiebreak range): bounded by distinct values x 2^bits.
+    kc = x.groupBy(*keys, v.alias("_v"), "_kb").agg(F.count(F.lit(1)).alias("_kc"))
+    # Rows below each distinct value, exactly, from bucketed cumulative counts of the values.
+    vc = kc.groupBy(*keys, "_v").agg(F.sum("_kc").alias("_c"))
+    below = cumulative_ranks(vc, keys, buckets).select(*keys, "_v", (F.col("_end") - F.col("_c")).alias("_below"))
+    wk = Window.partitionBy(*keys, "_v").orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1)
+    kc = kc.join(below, [*keys, "_v"]).withColumn(
+        "_start", F.col("_below") + F.coalesce(F.sum("_kc").over(wk), F.lit(0))
+    ).select(*keys, F.col("_v").alias(value), "_kb", "_start")
+    wr = Window.partitionBy(*keys, value, "_kb").orderBy(tiebreak)
+    x = x.join(kc, [*keys, value, "_kb"]).withColumn("_r", F.row_number().over(wr))
+    return x.withColumn("_k", F.col("_start") + F.col("_r") - 1).drop("_kb", "_r", "_start")
 
 
 def repair_features(df: DataFrame, columns: Sequence[str], key: str, level: float = REPAIR_LEVEL,

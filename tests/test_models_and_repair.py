@@ -97,3 +97,15 @@ def test_repair_moves_group_means_together(spark):
     before = abs(gap_before[0].m - gap_before[1].m)
     after = abs(gap_after[0].m - gap_after[1].m)
     assert after < before / 5
+
+
+def test_within_group_ranks_match_a_plain_sort_with_hot_ties(spark):
+    rnd = random.Random(9)
+    # Made-up rows where one value holds most rows of each group, keys spread over 63 bits.
+    rows = [(rnd.getrandbits(62) - (1 << 61), rnd.choice("ab"), "x", 1.0 if rnd.random() < 0.8 else float(rnd.randint(0, 9)))
+            for _ in range(2000)]
+    df = spark.createDataFrame(rows, "k long, group_value string, _f string, _x double")
+    got = {r.k: r._k for r in mx.within_group_ranks(df, ["_f", "group_value"], "_x", "k", buckets=4).collect()}
+    for g in "ab":
+        ordered = sorted((x, k) for k, gg, _, x in rows if gg == g)
+        assert [got[k] for _, k in ordered] == list(range(len(ordered)))
