@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairspark.functions import month_of
+from fairspark.functions import group_value, month_of, yes_no_label
 from fairspark.operators import fairness as fx
-from fairspark.sources.tables import labelled_applications, read_table
+from fairspark.sources.tables import current_applications, labelled_applications, read_table
 
 
 def _apps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +86,18 @@ def monthly_fairness_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return fx.attach(rows, summary, ["month"])
 
+
+
+def intersectional_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bias detection over gender x ethnicity intersections of current applications.
+
+    A group is 'gender|ethnicity' (both trimmed); a row missing either part has no group.
+    Disparities that cancel out across one attribute show up in the intersections.
+    """
+    apps = current_applications(read_table(spark, data_dir, "loan_applications"))
+    g, e = group_value("gender"), group_value("ethnicity")
+    lab = apps.select(
+        F.when(g.isNotNull() & e.isNotNull(), F.concat_ws("|", g, e)).alias("group_value"),
+        yes_no_label("loan_status").alias("y"),
+    )
+    return fx.detect_bias(lab)
