@@ -97,11 +97,13 @@ def reject_option_params(df: DataFrame, by: Sequence[str] = ("model_id",)) -> Da
     )
 
 
-def reject_option(df: DataFrame, by: Sequence[str] = ("model_id",), margin: float = REJECT_MARGIN) -> DataFrame:
+def reject_option(df: DataFrame, by: Sequence[str] = ("model_id",), margin: float = REJECT_MARGIN,
+                  params: DataFrame | None = None) -> DataFrame:
     """Near the boundary (|score - 0.5| <= margin) the unprivileged group gets 1 and the
-    privileged group 0; other rows keep the baseline decision. Equal rates change nothing."""
+    privileged group 0; other rows keep the baseline decision. Equal rates change nothing.
+    `params` (from reject_option_params) may be passed when already computed for these rows."""
     # One parameter row per slice, broadcast to the scored rows.
-    p = reject_option_params(df, by)
+    p = params if params is not None else reject_option_params(df, by)
     out = df.join(F.broadcast(p), list(by), "left") if by else df.crossJoin(F.broadcast(p))
     s = F.col("score")
     base = threshold_decision(s, BASELINE_THRESHOLD)

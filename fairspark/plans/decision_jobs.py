@@ -86,19 +86,20 @@ def reject_option(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _before_after(scored: DataFrame) -> DataFrame:
-    """Each scored row twice: baseline vs optimised thresholds, and baseline vs reject option."""
-    thr = tx.apply_thresholds(scored, tx.optimize_thresholds(scored, BY_MODEL), BY_MODEL).select(
-        "model_id", "application_id", F.col("decision").alias("_thr")
-    )
-    rej = tx.reject_option(scored, BY_MODEL).select(
-        "model_id", "application_id", "group_value", "y", F.col("baseline").alias("before"), F.col("decision").alias("_rej")
-    )
-    both = rej.join(thr, ["model_id", "application_id"])
+    """Each scored row twice: baseline vs optimised thresholds, and baseline vs reject option.
+
+    The per-group thresholds and the reject-option groups are two group-sized aggregates; both
+    are broadcast onto one pass over the scored rows, so no row-level join is needed.
+    """
+    thr = tx.optimize_thresholds(scored, BY_MODEL)
+    params = tx.reject_option_params(scored, BY_MODEL)
+    x = tx.apply_thresholds(scored, thr, BY_MODEL).withColumnRenamed("decision", "_thr").drop("threshold")
+    x = tx.reject_option(x, BY_MODEL, params=params).withColumnRenamed("decision", "_rej")
     pairs = F.array(
         F.struct(F.lit("thresholds").alias("method"), F.col("_thr").alias("after")),
         F.struct(F.lit("reject_option").alias("method"), F.col("_rej").alias("after")),
     )
-    return both.select("model_id", "group_value", "y", "before", F.inline(pairs))
+    return x.select("model_id", "group_value", "y", F.col("baseline").alias("before"), F.inline(pairs))
 
 
 def mitigation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
