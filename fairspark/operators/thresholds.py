@@ -47,14 +47,22 @@ def _long(wide: DataFrame, keys: Sequence[str], grid: Sequence[float], prefix: s
     return wide.select(*keys, *extra, F.inline(F.array(*items)))
 
 
+def grid_counts(df: DataFrame, by: Sequence[str] = ("model_id",), grid: Sequence[float] = PARITY_GRID) -> DataFrame:
+    """Per (slice, group, null group kept): rows, rows with score >= each grid value, and rows at
+    or above the 0.5 baseline. One scan; group-sized and cached, as it feeds both the threshold
+    search and the reject-option groups."""
+    base_pos = F.count(F.when(F.col("score") >= F.lit(BASELINE_THRESHOLD), True))
+    return _at_grid(df, [*by, GROUP], grid, {"_base_pos": base_pos}).cache()
+
+
 def optimize_thresholds(df: DataFrame, by: Sequence[str] = ("model_id",), criterion: str = "demographic_parity",
-                        grid: Sequence[float] = PARITY_GRID) -> DataFrame:
+                        grid: Sequence[float] = PARITY_GRID, counts: DataFrame | None = None) -> DataFrame:
     """Per (slice, group): the grid threshold whose positive rate is nearest the slice's baseline
-    rate at 0.5 (ties to the lowest threshold). Only demographic parity is supported."""
+    rate at 0.5 (ties to the lowest threshold). Only demographic parity is supported.
+    `counts` (from grid_counts over the same rows and grid) may be passed to reuse a scan."""
     if criterion != "demographic_parity":
         raise ValueError(f"unsupported fairness criterion {criterion!r}; only 'demographic_parity' is available")
-    base_pos = F.count(F.when(F.col("score") >= F.lit(BASELINE_THRESHOLD), True))
-    wide = _at_grid(df, [*by, GROUP], grid, {"_base_pos": base_pos})
+    wide = counts if counts is not None else grid_counts(df, by, grid)
     w = _slice_window(by)
     wide = wide.withColumn("_b", ratio(F.sum("_base_pos").over(w), F.sum("_n").over(w))).filter(F.col(GROUP).isNotNull())
     long = _long(wide, [*by, GROUP], grid, extra=["_n", "_b"]).withColumn("rate", ratio_or_zero("c", "_n"))
@@ -85,10 +93,14 @@ def apply_thresholds(df: DataFrame, thresholds: DataFrame, by: Sequence[str] = (
     ).drop("_t")
 
 
-def reject_option_params(df: DataFrame, by: Sequence[str] = ("model_id",)) -> DataFrame:
-    """Per slice: the privileged and unprivileged groups by baseline positive-decision rate."""
-    base = threshold_decision(F.col("score"), BASELINE_THRESHOLD)
-    rates = df.filter(F.col(GROUP).isNotNull()).groupBy(*by, GROUP).agg(F.avg(base).alias("_r"))
+def reject_option_params(df: DataFrame, by: Sequence[str] = ("model_id",), counts: DataFrame | None = None) -> DataFrame:
+    """Per slice: the privileged and unprivileged groups by baseline positive-decision rate.
+    `counts` (from grid_counts over the same rows) may be passed to reuse a scan."""
+    if counts is not None:
+        rates = counts.filter(F.col(GROUP).isNotNull()).select(*by, GROUP, (F.col("_base_pos") / F.col("_n")).alias("_r"))
+    else:
+        base = threshold_decision(F.col("score"), BASELINE_THRESHOLD)
+        rates = df.filter(F.col(GROUP).isNotNull()).groupBy(*by, GROUP).agg(F.avg(base).alias("_r"))
     g = F.col(GROUP)
     return rates.groupBy(*by).agg(
         F.min_by(g, F.struct(-F.col("_r"), g)).alias("_priv"),

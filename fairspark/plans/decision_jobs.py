@@ -88,11 +88,12 @@ def reject_option(spark: SparkSession, data_dir: str) -> DataFrame:
 def _before_after(scored: DataFrame) -> DataFrame:
     """Each scored row twice: baseline vs optimised thresholds, and baseline vs reject option.
 
-    The per-group thresholds and the reject-option groups are two group-sized aggregates; both
-    are broadcast onto one pass over the scored rows, so no row-level join is needed.
+    The per-group thresholds and the reject-option groups both come from one cached, group-sized
+    aggregate; they are broadcast onto one pass over the scored rows, so no row-level join is needed.
     """
-    thr = tx.optimize_thresholds(scored, BY_MODEL)
-    params = tx.reject_option_params(scored, BY_MODEL)
+    counts = tx.grid_counts(scored, BY_MODEL)
+    thr = tx.optimize_thresholds(scored, BY_MODEL, counts=counts)
+    params = tx.reject_option_params(scored, BY_MODEL, counts=counts)
     x = tx.apply_thresholds(scored, thr, BY_MODEL).withColumnRenamed("decision", "_thr").drop("threshold")
     x = tx.reject_option(x, BY_MODEL, params=params).withColumnRenamed("decision", "_rej")
     pairs = F.array(
