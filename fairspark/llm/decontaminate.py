@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairspark.llm.tables import documents_table
+from fairspark.llm.tables import documents_table, map_batches
 from fairspark.llm.textbatch import ALPHANUMERIC, RangeHasher, TextBatch, text_slices
 
 WINDOW_WORDS = 13
@@ -124,7 +124,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.array().cast("array<bigint>").alias("item_ids"),
     )
     for step, windows in enumerate(_blocks(benchmark), 1):
-        found = found.mapInArrow(_scan(spark.sparkContext.broadcast(windows)), found.schema)
+        found = map_batches(found, _scan(spark.sparkContext.broadcast(windows)), found.schema)
         if step % STEPS_PER_STAGE == 0:
             found = found.checkpoint()
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"])

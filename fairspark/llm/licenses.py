@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairspark.llm.tables import documents_table
+from fairspark.llm.tables import documents_table, map_batches
 from fairspark.llm.textbatch import ALPHANUMERIC, text_slices
 
 
@@ -184,7 +184,7 @@ def find_licenses(
                 )
 
     schema = f"doc_id bigint, n_words bigint, phrases {_FOUND_SQL}, notices {_FOUND_SQL}"
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    return map_batches(documents.select("doc_id", "text"), run, schema)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

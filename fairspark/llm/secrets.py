@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairspark.llm.tables import documents_table
+from fairspark.llm.tables import documents_table, map_batches
 from fairspark.llm.textbatch import TextBatch, text_slices
 
 
@@ -141,7 +141,7 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
                 )
 
     schema = "doc_id bigint, secrets array<struct<kind: string, start: bigint, end: bigint>>"
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    return map_batches(documents.select("doc_id", "text"), run, schema)
 
 
 def redact_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -179,7 +179,7 @@ def redact_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> Dat
                         arrays[length] = pa.array(sizes, part.column(length).type)
                 yield pa.RecordBatch.from_arrays(arrays, schema=part.schema)
 
-    return documents.mapInArrow(run, documents.schema)
+    return map_batches(documents, run, documents.schema)
 
 
 def _replace(text: str, spans: list[tuple[int, int]]) -> str:

@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+
+import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+import fairspark
 from fairspark.sources.workspace import run_dir
 
 
@@ -19,3 +28,19 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     path = run_dir(table.sparkSession, "llm", name)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+@lru_cache(maxsize=1)
+def _send_package(context: SparkContext) -> None:
+    """Sends this package to the Python workers, so that a cluster needs no installation of it."""
+    folder = os.path.dirname(os.path.abspath(fairspark.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="fairspark-"), "fairspark")
+    context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(folder), os.path.basename(folder)))
+
+
+def map_batches(
+    table: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: object
+) -> DataFrame:
+    """`mapInArrow` with a function that uses this package."""
+    _send_package(table.sparkSession.sparkContext)
+    return table.mapInArrow(function, schema)

@@ -80,6 +80,13 @@ class TextBatch:
         self.data = whole[at[0] : at[0] + size]
         self.offsets = at - at[0]
 
+    @classmethod
+    def of(cls, data: np.ndarray, offsets: np.ndarray) -> TextBatch:
+        """A batch from bytes and offsets."""
+        batch = cls.__new__(cls)
+        batch.data, batch.offsets = data, offsets
+        return batch
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
