@@ -46,6 +46,11 @@ def _powers(base: int, bits: int) -> np.ndarray:
     return out
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A random 64-bit value for each byte, to be hashed in ranges."""
+    return _VALUES[data]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective finaliser that spreads every input bit over the 64-bit result."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -114,6 +119,10 @@ class TextBatch:
         last = np.repeat(self.first_word[1:], np.diff(self.first_word))
         return last - np.arange(len(self.word_start))
 
+    def text_at(self, positions: np.ndarray) -> np.ndarray:
+        """Number of the text that holds each byte position."""
+        return np.searchsorted(self.offsets, positions, side="right") - 1
+
     def text_of_word(self, words: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.first_word, words, side="right") - 1
 
