@@ -6,18 +6,34 @@ result to the shared workspace and feeds it to the next.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fairspark.llm.decontaminate import find_contamination
+from fairspark.llm.packing import pack_documents
 from fairspark.llm.secrets import redact_secrets
+from fairspark.llm.similarity_join import similar_groups
 from fairspark.llm.tables import documents_table, stored
+from fairspark.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drops toxic documents, by a model trained on the labelled ones."""
+    model = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return _without(docs, score_toxicity(docs, model).where(F.col("score") >= THRESHOLD))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keeps the first document of each near-duplicate group."""
+    return _without(docs, similar_groups(docs).where("doc_id <> component_id"))
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold benchmark items."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = find_contamination(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti")
+    return _without(docs, find_contamination(docs, benchmark).where("contaminated"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,11 +41,27 @@ def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return redact_secrets(docs)
 
 
-STAGES = [("benchmark decontamination", decontaminate), ("secret scans", redact)]
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Packs all documents into training sequences with the corpus's mixture of sources."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """All documents but the rejected ones, with the columns in their order."""
+    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("n-gram Jaccard join", drop_near_copies),
+    ("benchmark decontamination", drop_contaminated),
+    ("secret scans", redact),
+    ("packing", pack),
+]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applies all stages to the documents of a data folder."""
+    """Applies all stages to the documents of a data folder and returns the packed pieces."""
     docs = documents_table(spark, data_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
