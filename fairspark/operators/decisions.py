@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +29,7 @@ from fairspark.operators.fairness import (
     round_int,
     score_label,
 )
+from fairspark.sources.workspace import materialized
 
 
 def decision_counts(df: DataFrame, by: Sequence[str] = (), decision: str = "decision") -> DataFrame:
@@ -242,7 +242,7 @@ def roc_auc(df: DataFrame, by: Sequence[str] = ("model_id",), score: str = "scor
     # Distinct scores with their class counts; reused by the bucket totals and the ranking.
     per_score = d.groupBy(*by, b.alias("_b"), s.alias("_s")).agg(
         F.count(F.when(F.col("y") == 1, True)).alias("_pos"), F.count(F.when(F.col("y") == 0, True)).alias("_neg")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     per_bucket = per_score.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
     wb = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_neg_before_bucket", F.coalesce(F.sum("_bneg").over(wb), F.lit(0)))
@@ -298,7 +298,7 @@ def agreement_comparison(df: DataFrame, key: str = "application_id", model: str
     Per (model, group): decisions, approvals and r4 approval rate on the shared cases; per model
     its decision DI over those rates and the share of its shared cases on which all models agree.
     The per-case aggregate is keyed like the scored table, so it needs no extra shuffle; one
-    group-sized aggregate (cached) then feeds the group rows and both per-model values.
+    group-sized aggregate (written once) then feeds the group rows and both per-model values.
     """
     d = df.filter(F.col(decision).isNotNull())
     per_case = d.groupBy(key).agg(
@@ -310,7 +310,8 @@ def agreement_comparison(df: DataFrame, key: str = "application_id", model: str
         F.count(F.lit(1)).alias("decisions"),
         F.count(F.when(F.col(decision) == 1, True)).alias("approvals"),
         F.count(F.when(F.col("_agree"), True)).alias("_agreed"),
-    ).cache()
+    )
+    cells = materialized(cells, "shared-decisions")
     rows = cells.filter(F.col(GROUP).isNotNull()).withColumn("approval_rate", r4(ratio_or_zero("approvals", "decisions")))
     di = rows.groupBy(model).agg(F.min("approval_rate").alias("_mn"), F.max("approval_rate").alias("_mx")).select(
         model, F.when(F.col("_mx") == 0, F.lit(0.0)).otherwise(r4(F.col("_mn") / F.col("_mx"))).alias("predicted_di")

@@ -26,6 +26,7 @@ from fairspark.functions import (
     text_array,
     worst_severity,
 )
+from fairspark.sources.workspace import materialized
 
 GROUP = "group_value"
 LABEL = "y"
@@ -60,10 +61,10 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
 def count_table(df: DataFrame, by: Sequence[str] = (), group: str = GROUP, label: str = LABEL,
                 extra: Sequence[str] = ()) -> DataFrame:
     """Rows per (slice, group, label[, extra keys]), null keys kept: the one row-level aggregate
-    every metric is derived from. It is group-sized, so it is cached: a query that derives
+    every metric is derived from. It is group-sized and written once, so a query that derives
     several metrics from it scans and shuffles the row-level input once."""
     keys = [*by, F.col(group).alias(GROUP), F.col(label).alias(LABEL), *extra]
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).cache()
+    return materialized(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")), "counts")
 
 
 def is_count_table(df: DataFrame) -> bool:

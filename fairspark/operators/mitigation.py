@@ -116,8 +116,11 @@ def repair_features(df: DataFrame, columns: Sequence[str], key: str, level: floa
     per_f = sizes.groupBy("_f").agg(F.max("_ng").alias("_L"), F.count(F.lit(1)).alias("_groups")).filter(F.col("_groups") >= 2)
     sizes = sizes.join(per_f, "_f")
 
-    # Quantile grid Q_g(j), j = 0..L-1, built from integer positions.
-    grid = sizes.select("_f", GROUP, "_ng", "_L", F.explode(F.sequence(F.lit(0), F.col("_L") - 1)).alias("_j"))
+    # Quantile grid Q_g(j): the largest group's own ranks are the positions j = 0..L-1, and they
+    # are already spread over tasks. Group sizes are one row per (column, group).
+    largest = sizes.filter(F.col("_ng") == F.col("_L")).groupBy("_f").agg(F.min(GROUP).alias(GROUP))
+    positions = ranked.join(F.broadcast(largest), ["_f", GROUP]).select("_f", F.col("_k").alias("_j"))
+    grid = positions.join(F.broadcast(sizes.select("_f", GROUP, "_ng", "_L")), "_f")
     pos = F.when(F.col("_L") > 1, F.col("_j") * (F.col("_ng") - 1) / (F.col("_L") - 1)).otherwise(F.lit(0.0))
     grid = grid.withColumn("_pos", pos.cast("double")).withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
     vals = ranked.select("_f", GROUP, "_k", "_x")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fairspark.functions import r4, ratio, ratio_or_zero
 from fairspark.operators.decisions import threshold_decision
 from fairspark.operators.fairness import DI_PASS, GROUP, _slice_window
+from fairspark.sources.workspace import materialized
 
 BASELINE_THRESHOLD = 0.5
 REJECT_MARGIN = 0.15
@@ -49,10 +50,10 @@ def _long(wide: DataFrame, keys: Sequence[str], grid: Sequence[float], prefix: s
 
 def grid_counts(df: DataFrame, by: Sequence[str] = ("model_id",), grid: Sequence[float] = PARITY_GRID) -> DataFrame:
     """Per (slice, group, null group kept): rows, rows with score >= each grid value, and rows at
-    or above the 0.5 baseline. One scan; group-sized and cached, as it feeds both the threshold
+    or above the 0.5 baseline. One scan; group-sized and written once, as it feeds both the threshold
     search and the reject-option groups."""
     base_pos = F.count(F.when(F.col("score") >= F.lit(BASELINE_THRESHOLD), True))
-    return _at_grid(df, [*by, GROUP], grid, {"_base_pos": base_pos}).cache()
+    return materialized(_at_grid(df, [*by, GROUP], grid, {"_base_pos": base_pos}), "grid-counts")
 
 
 def optimize_thresholds(df: DataFrame, by: Sequence[str] = ("model_id",), criterion: str = "demographic_parity",
@@ -146,10 +147,11 @@ def mitigation_effect(before_after: DataFrame, by: Sequence[str] = ("model_id",
             F.count(F.when((y == 0) & (d == 0), True)).alias(f"_tn_{c}"),
         ]
 
-    # Group-sized; cached so the per-slice summary and the group rows share one scan.
+    # Group-sized; written once so the per-slice summary and the group rows share one scan.
     agg = before_after.filter(F.col(GROUP).isNotNull()).groupBy(*by, GROUP).agg(
         F.count(F.lit(1)).alias("_n"), *counts("before"), *counts("after")
-    ).cache()
+    )
+    agg = materialized(agg, "before-after")
     for c in ("before", "after"):
         agg = (
             agg.withColumn(f"_share_{c}", ratio_or_zero(f"_pos_{c}", "_n"))
@@ -201,7 +203,7 @@ def threshold_sweep(df: DataFrame, by: Sequence[str] = ("model_id",), grid: Sequ
     all_t = grid + list(extra_thresholds)
     ks = list(range(len(grid))) + [-(i + 1) for i in range(len(extra_thresholds))]
     # One scan for the whole grid; the aggregate is group-sized and feeds two summaries.
-    wide = _at_grid(df, [*by, GROUP, "y"], all_t).cache()
+    wide = materialized(_at_grid(df, [*by, GROUP, "y"], all_t), "grid-counts")
     items = [F.struct(F.lit(k).alias("k"), F.lit(float(t)).alias("threshold"), F.col(f"_c{i}").alias("c")) for i, (k, t) in enumerate(zip(ks, all_t))]
     long = wide.select(*by, GROUP, "y", "_n", F.inline(F.array(*items)))
     y = F.col("y")

@@ -33,14 +33,19 @@ def ingest_model_scores(spark: SparkSession, data_dir: str, batch_id: str = "fee
     return ig.merge_scores(spark, feed, models, apps, _state(spark, "curated_scores", data_dir), batch_id)
 
 
+#: Files that one micro-batch reads at most.
+FILES_PER_BATCH = 1000
+
+
 def _stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """A file stream over one table's Parquet file(s) in `data_dir`."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
-    )
+    """A file stream over one table, be it a single Parquet file or a folder of part files."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    table = f"{data_dir}/{name}.parquet"
+    files = spark.read.schema(schema).parquet(table).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        # a stream reads folders only, so a single file is picked from its folder by name
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(table)
 
 
 def _use_rocksdb_state(spark: SparkSession) -> None:

@@ -4,7 +4,6 @@ train-and-audit request."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from fairspark.functions import r4
 from fairspark.operators import mitigation as mx
 from fairspark.operators import models as mo
 from fairspark.sources.tables import APPLICATIONS, current_applications, read_table, with_roles
-from fairspark.sources.workspace import run_dir
+from fairspark.sources.workspace import materialized, run_dir
 
 KEY = "application_id"
 EXCLUDED = ["application_id", "loan_ref", "submitted_at", "ingested_at", "loan_status"]
@@ -54,25 +53,17 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.fit_scaler(mo.stratified_split(rows, KEY), names)
 
 
-def _small_result(spark: SparkSession, df: DataFrame, *cached: DataFrame) -> DataFrame:
-    """Materialise a result of a few rows, then release the row-level data cached for training."""
-    out = spark.createDataFrame(df.collect(), df.schema)
-    for c in cached:
-        c.unpersist()
-    return out
-
-
-def _persisted_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current applications, read once: the code dictionary and the feature rows both scan them."""
-    return _current(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+def _stored_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current applications, written once: the code dictionary and the feature rows both scan them."""
+    return materialized(_current(spark, data_dir), "current-applications")
 
 
 def _train(spark: SparkSession, data_dir: str, model_type: str) -> DataFrame:
-    cur = _persisted_current(spark, data_dir)
+    cur = _stored_current(spark, data_dir)
     scaled, _, _, _ = _scaled(spark, data_dir, cur)
-    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = materialized(scaled, "training-rows")
     model = mo.fit(scaled, model_type)
-    return _small_result(spark, mo.split_metrics(mo.score(model, scaled)), scaled, cur)
+    return mo.split_metrics(mo.score(model, scaled))
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +83,10 @@ def train_reweighed(spark: SparkSession, data_dir: str, model_type: str = "logis
     across gender groups per split."""
     if model_type not in mo.MODEL_TYPES:
         raise ValueError(f"unknown model type {model_type!r}")
-    cur = _persisted_current(spark, data_dir)
+    cur = _stored_current(spark, data_dir)
     scaled, _, _, _ = _scaled(spark, data_dir, cur)
     weights = mx.reweigh(cur).select(KEY, "sample_weight")
-    scaled = scaled.join(weights, KEY, "left").persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = materialized(scaled.join(weights, KEY, "left"), "training-rows")
     model = mo.fit(scaled, model_type, weight_col="sample_weight")
     scored = mo.score(model, scaled)
     m = mo.split_metrics(scored)
@@ -103,7 +94,7 @@ def train_reweighed(spark: SparkSession, data_dir: str, model_type: str = "logis
     di = rates.groupBy("split").agg(F.min("_r").alias("_mn"), F.max("_r").alias("_mx")).select(
         "split", F.when(F.col("_mx") == 0, F.lit(0.0)).otherwise(r4(F.col("_mn") / F.col("_mx"))).alias("decision_di")
     )
-    return _small_result(spark, m.join(di, "split", "left"), scaled, cur)
+    return m.join(di, "split", "left")
 
 
 def score_table(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) -> DataFrame:
@@ -122,22 +113,20 @@ def score_table(spark: SparkSession, data_dir: str, bundle_dir: str | None = Non
 
 
 def feature_importance(spark: SparkSession, data_dir: str, model_type: str = "logistic") -> DataFrame:
-    cur = _persisted_current(spark, data_dir)
+    cur = _stored_current(spark, data_dir)
     scaled, _, _, names = _scaled(spark, data_dir, cur)
-    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = materialized(scaled, "training-rows")
     model = mo.fit(scaled, model_type)
     top = mo.importances(model, names)
-    scaled.unpersist()
-    cur.unpersist()
     return spark.createDataFrame(top, "rank int, feature string, importance double")
 
 
 def train_audit_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train-and-audit request: fit logistic regression, score every labelled row, save and
     reload the model, and report confusion counts per (gender group, split)."""
-    cur = _persisted_current(spark, data_dir)
+    cur = _stored_current(spark, data_dir)
     scaled, scaler, dictionary, names = _scaled(spark, data_dir, cur)
-    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = materialized(scaled, "training-rows")
     model = mo.fit(scaled, "logistic")
     path = run_dir(spark, "models", "train_audit")
     mo.save_bundle(path, model, dictionary, scaler, names, "logistic")
@@ -151,5 +140,5 @@ def train_audit_route(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when((y == 1) & (d == 0), True)).alias("fn"),
         F.count(F.when((y == 0) & (d == 0), True)).alias("tn"),
     )
-    return _small_result(spark, out.withColumn("positive_rate", r4((F.col("tp") + F.col("fp")) / F.col("n"))), scaled, cur)
+    return out.withColumn("positive_rate", r4((F.col("tp") + F.col("fp")) / F.col("n")))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -36,6 +37,18 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return table_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def materialized(df: DataFrame, *name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Writes a result once and returns it as a table of its own.
+
+    Several parts of a query can read it without computing it again. Unlike a cached plan it never
+    answers for another query, so a query always sees the current rows of its input tables.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, *name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
