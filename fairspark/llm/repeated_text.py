@@ -156,11 +156,16 @@ def _repeats(columns: list[np.ndarray]) -> np.ndarray:
 
 def _with_kind(columns: list[np.ndarray], common: int | None, low: int, high: int) -> pa.RecordBatch:
     repeated = _repeats(columns) | columns[5]
+    original = np.zeros(len(repeated), dtype=bool)
+    original[_content_bounds(columns)[:-1]] = True
+    original &= ~columns[5]
     bounds = run_bounds(columns[0])
-    different = np.add.reduceat((~repeated).astype(np.int64), bounds[:-1])
+    different = np.add.reduceat(original.astype(np.int64), bounds[:-1])
     kind = np.where(np.repeat(different > 1, np.diff(bounds)), 2, 0)
     if common is not None:
         kind[columns[0] == common] = 3
+    # what is left in a run is the same row once more
+    kind[~original] = 0
     kind[repeated] = 1
     keep = low + np.flatnonzero(kind[low:high])
     arrays = [pa.array(x[keep]) for x in (columns[0], *columns[2:5], kind)]
@@ -253,6 +258,9 @@ def _shared_windows(texts: DataFrame) -> DataFrame:
 
     def compare(found: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(found)
+        rows = list(zip(*(x.to_pylist() for x in table.columns), strict=True))
+        # a document that the table holds twice is compared once
+        table = table.take([i for i, row in enumerate(rows) if i == 0 or row != rows[i - 1]])
         texts = TextBatch(table["bytes"])
         at = repeated_windows(texts.data, texts.offsets[1:])
         piece = texts.text_at(at)

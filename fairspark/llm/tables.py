@@ -13,7 +13,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 import fairspark
-from fairspark.sources.workspace import run_dir
+from fairspark.sources.workspace import materialized
 
 
 def documents_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,7 @@ def stored(table: DataFrame, name: str) -> DataFrame:
 
     What follows does not recompute it, and it outlives any lost executor.
     """
-    path = run_dir(table.sparkSession, "llm", name)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return materialized(table, "llm", name)
 
 
 @lru_cache(maxsize=1)
