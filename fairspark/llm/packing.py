@@ -13,6 +13,8 @@ source or a document is.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,31 +34,37 @@ SEQUENCE_TOKENS = 2048
 SEQUENCES_PER_CHUNK = 512
 END_OF_TEXT = 1
 #: Words whose ids a worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 _ID = np.dtype("<u4")
 
 
+# A-Z lower-cased, and each kind of white space as a space
+_PLAIN = bytes(x + 32 if 65 <= x <= 90 else 32 if x in b"\t\n\r" else x for x in range(256))
+_MARK = re.compile(rb"(?<=[a-z])(?=[.,])")
+
+
 class WordTokenizer:
-    """Token ids by a vocabulary that drops white space, so that words can be looked up.
+    """Token ids by a vocabulary that ignores case and drops white space.
 
-    Ids of a text are those of its space-separated parts in a row, and most parts were seen before.
+    Words and the marks behind them never share a token there, so the ids of a text are those of its
+    words in a row, and most words were seen before.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        words = [text.split(" ") for text in texts]
+        words = [_MARK.sub(b" ", text.encode().translate(_PLAIN)).split(b" ") for text in texts]
         new = list(set().union(*words) - self.known.keys())
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {}
             new = list(set().union(*words))
-        ids = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (np.array(x.ids, _ID).tobytes() for x in ids), strict=True))
+        ids = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
+        self.known.update(zip(new, (array("I", x.ids).tobytes() for x in ids), strict=True))
         return [b"".join(map(self.known.__getitem__, x)) for x in words]
 
 
