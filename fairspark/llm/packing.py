@@ -13,7 +13,7 @@ source or a document is.
 from __future__ import annotations
 
 import os
-import re
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -41,56 +41,85 @@ _ID = np.dtype("<u4")
 
 # A-Z lower-cased, and each kind of white space as a space
 _PLAIN = bytes(x + 32 if 65 <= x <= 90 else 32 if x in b"\t\n\r" else x for x in range(256))
-_MARK = re.compile(rb"(?<=[a-z])(?=[.,])")
+#: Letters below this are normalised as they are.
+_BEYOND_LATIN = "\u0250"
 
 
-class WordTokenizer:
+def _byte_symbols() -> list[str]:
+    """The character by which byte-level vocabularies name each byte: itself if it is visible, else
+    the next one from 256 on."""
+    hidden = [x for x in range(256) if not (33 <= x <= 126 or 161 <= x <= 172 or x >= 174)]
+    return [chr(256 + hidden.index(x)) if x in hidden else chr(x) for x in range(256)]
+
+
+_SYMBOLS = _byte_symbols()
+
+
+class WordTokenizer(dict):
     """Token ids by a vocabulary that ignores case and drops white space.
 
-    Words and the marks behind them never share a token there, so the ids of a text are those of its
-    words in a row, and most words were seen before.
+    No token reaches over white space there, so the ids of a text are those of its words in a row. This
+    dictionary holds the ids of the words that were seen before.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, dtype: np.dtype = _ID):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        words = [_MARK.sub(b" ", text.encode().translate(_PLAIN)).split(b" ") for text in texts]
-        new = list(set().union(*words) - self.known.keys())
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list(set().union(*words))
-        ids = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-        self.known.update(zip(new, (array("I", x.ids).tobytes() for x in ids), strict=True))
-        return [b"".join(map(self.known.__getitem__, x)) for x in words]
+        self.model = self.tokenizer.model
+        self.code = {2: "H", 4: "I"}[dtype.itemsize]
+
+    def __call__(self, text: str) -> bytes:
+        """Little-endian unsigned ids of a text."""
+        return b"".join(map(self.__getitem__, text.encode().translate(_PLAIN).split(b" ")))
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        letters = text.rstrip(string.punctuation)
+        if letters != text and letters[-1:].isalpha():
+            # letters never share a token with the marks behind them
+            marks = text[len(letters) :].encode()
+            ids = self[letters.encode()] + self[marks]
+        elif text.isalpha() and max(text) < _BEYOND_LATIN and text == text.lower():
+            # a single lower-case word needs no normalising and splitting
+            symbols = text if text.isascii() else word.decode("latin-1").translate(_SYMBOLS)
+            ids = array(self.code, [x.id for x in self.model.tokenize(symbols)]).tobytes()
+        else:
+            ids = array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def _tokenizer(path: str, dtype: np.dtype) -> WordTokenizer:
+    return WordTokenizer(path, dtype)
+
 
+def id_type(tokenizer_path: str) -> np.dtype:
+    """The smallest type that holds each id of a vocabulary."""
+    return np.dtype("<u2") if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16 else _ID
 
-def tokenize(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Ids of each document, ended by END_OF_TEXT, and its place in the task's source queues.
+
+def tokenize(documents: DataFrame, tokenizer_path: str, dtype: np.dtype = _ID) -> DataFrame:
+    """Ids of each document as little-endian `dtype`, ended by END_OF_TEXT, and its place in the task's
+    source queues.
 
     Returns doc_id, source (null as empty), ids, doc_tokens, task, and before: tokens that earlier
     documents of the same source have in this task. Store the result before using the places.
     """
-    end = np.array([END_OF_TEXT], _ID).tobytes()
+    end = np.array([END_OF_TEXT], dtype).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = _tokenizer(tokenizer_path)
+        encode = _tokenizer(tokenizer_path, dtype)
         task = TaskContext.get().partitionId()
         seen: dict[str, int] = {}
         for batch in batches:
             for part in text_slices(batch):
-                ids = [x + end for x in encode([x or "" for x in part.column("text").to_pylist()])]
+                ids = [encode(x or "") + end for x in part.column("text").to_pylist()]
                 sources = [x or "" for x in part.column("source").to_pylist()]
-                sizes = [len(x) // _ID.itemsize for x in ids]
+                sizes = [len(x) // dtype.itemsize for x in ids]
                 before = []
                 for source, size in zip(sources, sizes, strict=True):
                     before.append(seen.get(source, 0))
@@ -120,7 +149,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     sequence is full or holds a power of two of tokens, so nothing needs padding. Null and empty
     texts still have their end token. Repeated rows are packed each; other columns are ignored.
     """
-    tokens = stored(tokenize(documents, tokenizer_path), "tokens")
+    dtype = id_type(tokenizer_path)
+    tokens = stored(tokenize(documents, tokenizer_path, dtype), "tokens")
     places = tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("n"))
     total = places.agg(F.sum("n")).first()[0] or 0
     chunks = max(1, round(total / (SEQUENCE_TOKENS * SEQUENCES_PER_CHUNK)))
@@ -131,8 +161,10 @@ def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         "sum(n) OVER (PARTITION BY source ORDER BY task) - n AS queue_start",
         "sum(n) OVER (PARTITION BY source) AS queue_tokens",
     )
+    # as a table its size is known, so Spark moves the tokens for the join only if it is large
+    places = stored(places, "places")
     # chunk c has the tokens from queue_tokens * c / chunks on, in decimals as products may be large
-    width = _ID.itemsize
+    width = dtype.itemsize
     pieces = (
         tokens.join(places, ["source", "task"])
         .withColumn("at", F.col("queue_start") + F.col("before"))
@@ -152,7 +184,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
             ).alias("ids"),
         )
     )
-    return pieces.groupBy("chunk").applyInArrow(_fill_chunk, _PIECES_SQL)
+    return pieces.groupBy("chunk").applyInArrow(lambda table: _fill_chunk(table, dtype), _PIECES_SQL)
 
 
 def _chunk_start(chunk: str, chunks: int):
@@ -203,10 +235,10 @@ _PIECES_SQL = (
 )
 
 
-def _fill_chunk(table: pa.Table) -> pa.Table:
-    """Lays the pieces of a chunk into its sequences."""
+def _fill_chunk(table: pa.Table, dtype: np.dtype) -> pa.Table:
+    """Lays the pieces of a chunk, with ids of the given type, into its sequences."""
     table = table.sort_by([("source", "ascending"), ("at", "ascending")])
-    sizes = pc.binary_length(table["ids"]).to_numpy().astype(np.int64) // _ID.itemsize
+    sizes = pc.binary_length(table["ids"]).to_numpy().astype(np.int64) // dtype.itemsize
     sources, of = np.unique(table["source"].to_numpy(zero_copy_only=False), return_inverse=True)
     queues = np.bincount(of, weights=sizes, minlength=len(sources)).astype(np.int64)
     windows = window_sizes(int(queues.sum()))
@@ -222,7 +254,7 @@ def _fill_chunk(table: pa.Table) -> pa.Table:
     queue, window = np.divmod(part, len(windows))
     offset = (np.cumsum(taken, axis=1) - taken)[window, queue] + begin - (part_end[part] - taken[window, queue])
     skipped = begin - (row_end - sizes)[row]
-    data = b"".join(table["ids"].to_pylist())
+    data = np.frombuffer(b"".join(table["ids"].to_pylist()), dtype).astype(_ID).tobytes()
     width = _ID.itemsize
     ids = [data[a * width : b * width] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
     chunk = table["chunk"][0].as_py()
