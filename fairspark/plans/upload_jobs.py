@@ -3,6 +3,8 @@ check its preset roles, scan it for bias, and record one audit per file in the h
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,9 +67,27 @@ def upload_profiles(files: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def bias_scan(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per upload with its preset roles present: the bias detection on the file's rows, with the
-    label from the target column by the first-matching rule over that file's typed values."""
+def column_profiles(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per upload: an array with each column's name, type, filled cells and distinct values, and for
+    numeric columns the smallest, largest and mean value."""
+    number = F.col("cell").try_cast("double")
+    values = cells.groupBy("upload_id", "ordinal").agg(
+        F.count_distinct("cell").alias("distinct"), F.min(number).alias("min"), F.max(number).alias("max"), F.avg(number).alias("mean")
+    )
+    numeric = F.col("inferred_type").isin("bigint", "double")
+    column = F.struct(
+        "ordinal", F.col("column_name").alias("name"), F.col("inferred_type").alias("type"), "non_null", "distinct",
+        *[F.when(numeric, F.col(c)).alias(c) for c in ("min", "max", "mean")],
+    )
+    # an array is as long as its file is wide
+    return ux.column_types(files, cells).join(values, ["upload_id", "ordinal"]).groupBy("upload_id").agg(
+        F.array_sort(F.collect_list(column)).alias("column_profiles")
+    )
+
+
+def labelled_rows(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """Rows of the uploads whose preset roles are present: upload_id, group_value and the label y from
+    the target column, by the first-matching rule over that file's typed values."""
     roles = ux.preset_roles(files).filter("roles_present")
     types = ux.column_types(files, cells)
     r = roles.join(files.select("upload_id", "names", "data_rows"), "upload_id")
@@ -83,7 +103,11 @@ def bias_scan(files: DataFrame, cells: DataFrame) -> DataFrame:
     numeric = F.col("_ttype").isin("bigint", "double")
     v_num = F.col("_raw").try_cast("double")
     t = F.lower(F.regexp_replace(F.col("_raw"), r"(?U)^\s+|\s+$", ""))
-    vc = rows.groupBy("upload_id", "_ttype", "_raw").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_raw").isNotNull())
+    # Equal numbers may be written in several ways, such as 1 and 1.0.
+    value = [F.when(numeric, v_num).alias("_number"), F.when(~numeric, F.col("_raw")).alias("_text")]
+    vc = rows.filter(F.col("_raw").isNotNull()).groupBy("upload_id", "_ttype", *value).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_raw").alias("_raw")
+    )
     # Mode: most frequent value, ties to the smallest in the column's own order.
     order_key = F.struct(-F.col("_c"), F.when(numeric, v_num), F.col("_raw"))
     rule = vc.groupBy("upload_id").agg(
@@ -110,7 +134,13 @@ def bias_scan(files: DataFrame, cells: DataFrame) -> DataFrame:
         .when(rl == 5, F.when(v_num == 1.0, 1).when(v_num == 2.0, 0))
         .otherwise(F.when(is_mode, 1).otherwise(0))
     )
-    lab = lab.withColumn("y", y.cast("int"))
+    return lab.select("upload_id", "group_value", y.cast("int").alias("y"))
+
+
+def bias_scan(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per upload with its preset roles present: the bias detection on the file's rows."""
+    lab = labelled_rows(files, cells)
+    r = ux.preset_roles(files).filter("roles_present").join(files.select("upload_id", "data_rows"), "upload_id")
     summary = fx.disparity_columns(fx.rate_summary(fx.with_rates(fx.group_counts(lab, ["upload_id"])), ["upload_id"]))
     out = r.select("upload_id", "layout", F.col("data_rows").alias("rows")).join(summary, "upload_id", "left")
     return out.select(
@@ -125,33 +155,48 @@ def upload_bias_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return bias_scan(files, cells)
 
 
+def fairness_scores(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per upload with at least two rated groups: the four label metrics and the 0-100 share of them
+    that pass."""
+    m = fx.label_metrics(labelled_rows(files, cells), ["upload_id"]).filter("groups >= 2")
+    names = ["disparate_impact", "demographic_parity", "statistical_parity", "theil_index"]
+    passed = sum(F.coalesce(fx.metric_passed(n, F.col(n)).cast("int"), F.lit(0)) for n in names)
+    return m.select("upload_id", *names, F.rint(F.lit(100.0) * passed / F.lit(len(names))).alias("fairness_score"))
+
+
 def analyze_upload(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
-    """Parse, validate and profile every upload, and append one audit record per upload to the
-    upload history (partitioned by user; record ids derive from upload ids, so reruns add
-    nothing). Returns the per-upload profile."""
+    """Parse, validate, profile and audit every upload, and append one audit record per upload to the
+    upload history (partitioned by user; record ids derive from upload ids, so reruns add nothing).
+    Returns the per-upload profile.
+
+    A file that cannot be parsed, lacks its role columns or has fewer than two rated groups is stored
+    without a score and verdict, and so does not count as passing.
+    """
     files, cells = ux.parsed(_uploads(spark, data_dir))
     prof = upload_profiles(files, cells)
-    roles = ux.preset_roles(files).select("upload_id", "protected_column", "target_column")
-    scan = bias_scan(files, cells).select("upload_id", "disparate_impact", "statistical_parity")
-    rec = prof.join(roles, "upload_id", "left").join(scan, "upload_id", "left")
+    roles = ux.preset_roles(files).select("upload_id", "protected_column", "target_column", "roles_present")
+    rec = prof.join(roles, "upload_id", "left").join(fairness_scores(files, cells), "upload_id", "left")
+    rec = rec.join(column_profiles(files, cells), "upload_id", "left")
+    score = F.col("fairness_score")
     metrics = F.struct(
-        F.lit(None).cast("double").alias("fairness_score"),
+        score,
         F.col("quality_score").cast("double").alias("quality_score"),
         hx.confidence_of_rows(F.col("rows")).alias("confidence_score"),
-        F.col("status").alias("verdict"),
-        F.col("disparate_impact").alias("disparate_impact"),
+        F.when(score.isNotNull(), hx.verdict_of_score(score)).alias("verdict"),
+        F.col("disparate_impact"),
         F.col("statistical_parity").alias("statistical_parity_gap"),
-        F.lit(None).cast("double").alias("theil_index"),
+        F.col("theil_index"),
     )
+    profile = F.struct("status", "layout", "roles_present", "columns", "missing_cells", "duplicate_rows", "column_profiles")
     records = rec.select(
         F.sha2(F.concat(F.lit("upload|"), F.col("upload_id").cast("string")), 256).alias("result_id"),
         "user_name", "file_name", F.lit(None).cast("string").alias("slice"), "target_column", "protected_column",
         "rows", metrics.alias("metrics"),
         F.lit(None).cast("array<struct<group_value:string,rate:double>>").alias("group_rates"),
-        F.to_json(F.struct("columns", "missing_cells", "duplicate_rows", "layout")).alias("profile_json"),
+        F.to_json(profile).alias("profile_json"),
         F.current_timestamp().alias("created_at"),
     )
-    path = history or table_dir(spark, "upload_history")
+    path = history or table_dir(spark, "upload_history", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
     existing = read_parquet_or_none(spark, path)
     if existing is not None:
         records = records.join(existing.select("result_id"), "result_id", "left_anti")

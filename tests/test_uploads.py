@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
-from fairspark.plans.upload_jobs import bias_scan, upload_profiles
+from fairspark.operators.history import search_audits
+from fairspark.plans.upload_jobs import analyze_upload, bias_scan, upload_profiles
 from fairspark.sources import uploads as ux
 
 NOW = dt.datetime(2025, 1, 1)
@@ -73,3 +75,35 @@ def test_preset_roles_and_bias_scan(parsed):
     scan = {r.upload_id: r for r in bias_scan(files, cells).collect()}
     assert scan[1].groups == 2 and scan[1].disparate_impact == 0.0
     assert scan[2].groups == 2
+
+
+SCHEMA = "upload_id long, user_name string, file_name string, uploaded_at timestamp, content string"
+# A made-up file whose most frequent target, 9, is written in two ways.
+MIXED = (7, "u", "compas_mixed.csv", NOW, "race,two_year_recid\nA,9\nA,9\nB,9.0\nB,4\nB,4\n")
+
+
+def test_equal_numbers_count_together(spark):
+    files, cells = ux.parsed(spark.createDataFrame([MIXED], SCHEMA))
+    assert bias_scan(files, cells).first().disparate_impact == 0.3333
+
+
+def test_each_upload_is_audited_once(spark, tmp_path):
+    spark.createDataFrame([*FILES, MIXED], SCHEMA).write.parquet(f"{tmp_path}/uploads.parquet")
+    for _ in range(2):
+        profile = analyze_upload(spark, str(tmp_path), f"{tmp_path}/history")
+        assert profile.count() == 7
+    history = spark.read.parquet(f"{tmp_path}/history")
+    records = {r.file_name: r for r in history.collect()}
+    assert len(records) == history.count() == 7
+    mixed = records["compas_mixed.csv"]
+    assert mixed.metrics.disparate_impact == 0.3333 and mixed.metrics.verdict == "HIGH BIAS"
+    columns = json.loads(mixed.profile_json)["column_profiles"]
+    assert [(c["name"], c["type"], c["distinct"], c.get("max")) for c in columns] == [
+        ("race", "string", 2, None),
+        ("two_year_recid", "double", 3, 9.0),
+    ]
+    for name, status in (("survey.csv", "unparsable"), ("empty_loan.csv", "empty")):
+        assert records[name].metrics.verdict is None and records[name].metrics.fairness_score is None
+        assert json.loads(records[name].profile_json)["status"] == status
+    passing = {r.file_name for r in search_audits(history, status="passing").collect()}
+    assert not passing & {"survey.csv", "empty_loan.csv", "compas.csv", "compas_mixed.csv"}
