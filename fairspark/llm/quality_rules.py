@@ -4,7 +4,8 @@ Statistics of each text are computed with Spark expressions. Fixed limits reject
 very repetitive texts. The others form a vector of transformed statistics, and for every language
 and source a minimum-covariance-determinant estimate describes the bulk of the vectors: starting
 from medians, the closest three quarters of the rows give a mean and covariance, whose Mahalanobis
-distances choose the rows of the next step. Texts far outside are rejected.
+distances choose the rows of the next step. Texts far outside are rejected. A source with few texts
+is judged by the estimate of its language, and a language with few texts by that of the corpus.
 
 Everything is DataFrame expressions. Groups are only ever aggregated, so one source may hold any
 share of the corpus.
@@ -26,10 +27,12 @@ FEATURES = {"f_words": 0.5, "f_word_length": 0.05, "f_symbols": 0.1, "f_lines":
 #: Share of a group's rows that an estimate rests on.
 SUBSET = 0.75
 STEPS = 3
-#: A smaller group has no estimate of its own, and none of its texts is an outlier.
+#: A smaller group has no estimate of its own, but is judged by that of a wider one.
 MIN_GROUP_ROWS = 100
 #: Median of the chi-squared distribution with one degree of freedom per feature.
 MEDIAN_DISTANCE = 4.351
+#: Least factor by which an estimate is scaled; where most texts are equal, their median distance is 0.
+LEAST_SCALE = 0.15
 MAX_DISTANCE = 150.0
 
 
@@ -119,30 +122,60 @@ def _deviation(feature: str) -> Column:
     return F.abs(F.col(feature) - F.col(f"m_{feature}"))
 
 
+def _cells(sound: DataFrame) -> DataFrame:
+    """For each language and source, the cell that judges its texts and the cells they are part of.
+
+    A cell is the rows of one estimate: a source of a language, a language or the corpus. Returns
+    lang, source, cell and member_of.
+    """
+    sizes = stored(sound.groupBy(*GROUP).agg(F.count("*").alias("n")), "group-sizes")
+    languages = stored(
+        sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"), F.min("n").alias("least")), "language-sizes"
+    )
+    source = F.struct(F.lit(0).alias("level"), "lang", "source")
+    language = F.struct(F.lit(1).alias("level"), "lang", F.lit("").alias("source"))
+    corpus = F.struct(F.lit(2).alias("level"), F.lit("").alias("lang"), F.lit("").alias("source"))
+    own, wide = F.col("n") >= MIN_GROUP_ROWS, F.col("n_lang") >= MIN_GROUP_ROWS
+    # a wider cell holds all its rows, but is only made where some source needs it
+    some_small = not languages.where(~wide).isEmpty()
+    member_of = F.array(
+        F.when(own, source),
+        F.when(wide & (F.col("least") < MIN_GROUP_ROWS), language),
+        F.when(F.lit(some_small), corpus),
+    )
+    cells = sizes.join(languages, "lang").select(
+        *GROUP,
+        F.when(own, source).when(wide, language).otherwise(corpus).alias("cell"),
+        F.array_compact(member_of).alias("member_of"),
+    )
+    return stored(cells, "cells")
+
+
 def _first_distance(rows: DataFrame) -> DataFrame:
     """Adds `distance` from the medians, in units of the median absolute deviation."""
-    middle = rows.groupBy(*GROUP).agg(*(_median(F.col(f)).alias(f"m_{f}") for f in FEATURES))
-    near = rows.join(middle, [*GROUP])
-    spread = near.groupBy(*GROUP).agg(
+    # as a table its size is known, so the rows of a large cell need not meet in one task
+    middle = stored(rows.groupBy("cell").agg(*(_median(F.col(f)).alias(f"m_{f}") for f in FEATURES)), "middles")
+    near = rows.join(middle, "cell")
+    spread = near.groupBy("cell").agg(
         *(F.first(f"m_{f}").alias(f"m_{f}") for f in FEATURES),
         *(F.greatest(1.4826 * _median(_deviation(f)), F.lit(x)).alias(f"s_{f}") for f, x in FEATURES.items()),
     )
     spread = stored(spread, "medians")
     terms = [_squared(_deviation(f) / F.col(f"s_{f}")) for f in FEATURES]
-    return rows.join(spread, [*GROUP]).select(*rows.columns, sum(terms).alias("distance"))
+    return rows.join(spread, "cell").select(*rows.columns, sum(terms).alias("distance"))
 
 
 def _estimate(near: DataFrame) -> DataFrame:
-    """Mean and covariance of the closest rows of each group, the latter as L D L'.
+    """Mean and covariance of the closest rows of each cell, the latter as L D L'.
 
     Covariance columns are eliminated one by one, which leaves a unit lower triangle l_i_j and
     the remaining variances d_i.
     """
     names = list(FEATURES)
-    cut = near.groupBy(*GROUP).agg(F.percentile_approx("distance", SUBSET, 1000).alias("cut"))
-    inner = near.join(cut, [*GROUP]).where(F.col("distance") <= F.col("cut"))
+    cut = stored(near.groupBy("cell").agg(F.percentile_approx("distance", SUBSET, 1000).alias("cut")), "cuts")
+    inner = near.join(cut, "cell").where(F.col("distance") <= F.col("cut"))
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    model = inner.groupBy(*GROUP).agg(
+    model = inner.groupBy("cell").agg(
         F.count("*").alias("n"),
         *(F.avg(f).alias(f"m_{f}") for f in names),
         *(F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs),
@@ -161,12 +194,12 @@ def _estimate(near: DataFrame) -> DataFrame:
                 for k in range(j + 1, i + 1)
             }
         )
-    return stored(model.select(*GROUP, *(c for c in model.columns if c[:2] in ("m_", "d_", "l_"))), "estimate")
+    return stored(model.select("cell", *(c for c in model.columns if c[:2] in ("m_", "d_", "l_"))), "estimate")
 
 
 def _distance(rows: DataFrame, model: DataFrame, how: str = "inner") -> DataFrame:
-    """Adds the squared Mahalanobis distance to the group's estimate."""
-    joined = rows.join(model, [*GROUP], how)
+    """Adds the squared Mahalanobis distance to the cell's estimate."""
+    joined = rows.join(model, "cell", how)
     for i, name in enumerate(FEATURES):
         rest = F.col(name) - F.col(f"m_{name}")
         for j in range(i):
@@ -179,33 +212,28 @@ def _distance(rows: DataFrame, model: DataFrame, how: str = "inner") -> DataFram
 def judge_quality(documents: DataFrame) -> DataFrame:
     """Statistics and verdict of each document.
 
-    Returns the columns of `text_statistics`, `distance` (squared, scaled so that a group's median
-    is that of a normal population; null where base_failed or where the group is smaller than
-    MIN_GROUP_ROWS) and `kept`. Repeated rows are judged one by one.
+    Returns the columns of `text_statistics`, `distance` (squared, scaled so that the median of
+    the rows of an estimate is that of a normal population; null where base_failed) and `kept`. Repeated rows are judged one by one.
     """
     stats = stored(text_statistics(documents), "text-statistics")
     sound = _features(stats.where(~F.col("base_failed")))
-    rows = sound.select(*GROUP, *FEATURES)
+    cells = _cells(sound)
+    rows = sound.join(cells, [*GROUP]).select(F.explode("member_of").alias("cell"), *FEATURES)
     near = _first_distance(rows)
     for step in range(STEPS):
         model = _estimate(near)
         if step < STEPS - 1:
             near = _distance(rows, model)
-    scale = (
-        _distance(rows, model)
-        .groupBy(*GROUP)
-        .agg(F.count("*").alias("n"), _median(F.col("distance")).alias("middle"))
-        .where(F.col("n") >= MIN_GROUP_ROWS)
-    )
-    model = model.join(scale, [*GROUP]).withColumns(
-        {f"d_{i}": F.col(f"d_{i}") * F.col("middle") / MEDIAN_DISTANCE for i in range(len(FEATURES))}
-    )
-    scored = _distance(_features(stats), stored(model.drop("n", "middle"), "scaled-estimate"), "left")
+    scale = _distance(rows, model).groupBy("cell").agg(_median(F.col("distance")).alias("middle"))
+    factor = F.greatest(F.col("middle") / MEDIAN_DISTANCE, F.lit(LEAST_SCALE))
+    model = model.join(scale, "cell").withColumns({f"d_{i}": F.col(f"d_{i}") * factor for i in range(len(FEATURES))})
+    judged = _features(stats).join(cells.drop("member_of"), [*GROUP], "left")
+    scored = _distance(judged, stored(model.drop("middle"), "scaled-estimate"), "left")
     distance = F.when(~F.col("base_failed"), F.col("distance"))
     return scored.select(
         *stats.columns,
         distance.alias("distance"),
-        (~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))).alias("kept"),
+        (~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)).alias("kept"),
     )
 
 
