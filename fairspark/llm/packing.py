@@ -13,6 +13,7 @@ source or a document is.
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 from collections.abc import Iterator
@@ -59,17 +60,29 @@ class WordTokenizer(dict):
     """Token ids by a vocabulary that ignores case and drops white space.
 
     No token reaches over white space there, so the ids of a text are those of its words in a row. This
-    dictionary holds the ids of the words that were seen before.
+    dictionary holds the ids of the words that were seen before. Special tokens such as <|endoftext|> are
+    found in the text as it is written, before its words are.
     """
 
     def __init__(self, path: str, dtype: np.dtype = _ID):
         self.tokenizer = Tokenizer.from_file(path)
+        # words are lower-cased first, which must not make a special token of <|ENDOFTEXT|>
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.code = {2: "H", 4: "I"}[dtype.itemsize]
+        added = self.tokenizer.get_added_tokens_decoder().items()
+        self.special = {x.content: array(self.code, [i]).tobytes() for i, x in added if x.special}
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self.borders = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
 
     def __call__(self, text: str) -> bytes:
         """Little-endian unsigned ids of a text."""
+        if any(x in text for x in self.special):
+            parts = self.borders.split(text)
+            return b"".join(self.special[x] if x in self.special else self._plain_ids(x) for x in parts)
+        return self._plain_ids(text)
+
+    def _plain_ids(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.encode().translate(_PLAIN).split(b" ")))
 
     def __missing__(self, word: bytes) -> bytes:
