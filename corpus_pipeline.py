@@ -18,6 +18,10 @@ from fairspark.llm.similarity_join import similar_groups
 from fairspark.llm.tables import documents_table, stored
 from fairspark.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
+#: Near copies share this percentage of their shingles of so many words.
+COPY_SIMILARITY = 80
+COPY_SHINGLE_WORDS = 5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops toxic documents, by a model trained on the labelled ones."""
@@ -27,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the first document of each near-duplicate group."""
-    return _without(docs, similar_groups(docs).where("doc_id <> component_id"))
+    return _without(docs, similar_groups(docs, COPY_SIMILARITY, COPY_SHINGLE_WORDS).where("doc_id <> component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

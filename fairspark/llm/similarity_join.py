@@ -72,15 +72,15 @@ def band_of(size: np.ndarray) -> np.ndarray:
     return np.floor(np.log(np.maximum(size, 1)) / np.log(BAND) + 1e-9).astype(np.int64)
 
 
-def shingle_sets(texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of all texts in a row, and where those of each text start."""
+def shingle_sets(texts: TextBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles, of so many words, of all texts in a row, and where those of each text start."""
     texts.find_words(NOT_BLANK)
     hasher = RangeHasher(texts.word_hashes(lower=True))
     left = texts.words_left()
-    starts = np.flatnonzero(left >= SHINGLE_WORDS)
+    starts = np.flatnonzero(left >= words)
     count = np.diff(texts.first_word)
-    short = texts.first_word[:-1][(count > 0) & (count < SHINGLE_WORDS)]
-    ends = np.concatenate([starts + SHINGLE_WORDS, short + left[short]])
+    short = texts.first_word[:-1][(count > 0) & (count < words)]
+    ends = np.concatenate([starts + words, short + left[short]])
     starts = np.concatenate([starts, short])
     shingles, text = hasher(starts, ends), texts.text_of_word(starts)
     order = np.lexsort((shingles, text))
@@ -153,13 +153,13 @@ def _band_signatures(
     return np.concatenate(rows), np.concatenate(keys)
 
 
-def _sets(documents: DataFrame) -> DataFrame:
+def _sets(documents: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles and digests of each document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                shingles, first = shingle_sets(TextBatch(part.column("text")))
+                shingles, first = shingle_sets(TextBatch(part.column("text")), words)
                 one, two = set_digests(shingles, first)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.diff(first)), pa.array(one), pa.array(two)],
@@ -170,14 +170,14 @@ def _sets(documents: DataFrame) -> DataFrame:
     return map_batches(documents.select("doc_id", "text"), run, schema)
 
 
-def _signature_rows(documents: DataFrame, similarity: int) -> DataFrame:
+def _signature_rows(documents: DataFrame, similarity: int, words: int) -> DataFrame:
     """doc_id and signature; of equal sets in one task, only the first has any."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         for batch in batches:
             for part in text_slices(batch):
-                shingles, first = shingle_sets(TextBatch(part.column("text")))
+                shingles, first = shingle_sets(TextBatch(part.column("text")), words)
                 keep = np.zeros(len(part), dtype=bool)
                 for i, digest in enumerate(zip(*(x.tolist() for x in set_digests(shingles, first)), strict=True)):
                     keep[i] = digest not in seen
@@ -194,16 +194,18 @@ def _signature_rows(documents: DataFrame, similarity: int) -> DataFrame:
     return map_batches(named, run, "doc_id bigint, signature bigint")
 
 
-def similar_groups(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+def similar_groups(
+    documents: DataFrame, similarity: int = SIMILARITY, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """Groups of documents that are linked by similar shingle sets.
 
-    Two documents are linked if the Jaccard similarity of their sets of distinct SHINGLE_WORDS-word
-    shingles is at least `similarity` percent. A shorter text is one shingle. Returns one row per
+    Two documents are linked if the Jaccard similarity of their sets of distinct shingles of
+    `shingle_words` words is at least `similarity` percent. A shorter text is one shingle. Returns one row per
     input row: doc_id, n_shingles and component_id, the smallest doc_id that links lead to. A text
     without words is linked with nothing. Rows without a doc_id form no link and have no component;
     rows that share a doc_id count as one document with all their links. Other columns are ignored.
     """
-    sets = stored(_sets(documents), "shingle-sets")
+    sets = stored(_sets(documents, shingle_words), "shingle-sets")
     digest = ["digest", "digest2"]
     same = sets.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
     sets = stored(
@@ -215,7 +217,7 @@ def similar_groups(documents: DataFrame, similarity: int = SIMILARITY) -> DataFr
     with_first = sets.where("doc_id <> first_id").select("doc_id", "first_id").distinct()
     shared = Window.partitionBy("signature")
     near = (
-        _signature_rows(documents, similarity)
+        _signature_rows(documents, similarity, shingle_words)
         .withColumn("other", F.min("doc_id").over(shared))
         .where("doc_id <> other")
         .select("doc_id", "other")
@@ -223,7 +225,7 @@ def similar_groups(documents: DataFrame, similarity: int = SIMILARITY) -> DataFr
     )
     near = _renamed(_renamed(stored(near, "near"), with_first, "doc_id"), with_first, "other")
     families = stored(connected_components(near.toDF("a", "b")), "families")
-    links = _verified_links(documents, families, similarity)
+    links = _verified_links(documents, families, similarity, shingle_words)
     groups = connected_components(links).withColumnRenamed("node", "first_id")
     return sets.join(groups, "first_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")
@@ -237,7 +239,7 @@ def _renamed(pairs: DataFrame, with_first: DataFrame, column: str) -> DataFrame:
     return pairs.join(names, column, "left").select(*(new if c == column else c for c in pairs.columns))
 
 
-def _verified_links(documents: DataFrame, families: DataFrame, similarity: int) -> DataFrame:
+def _verified_links(documents: DataFrame, families: DataFrame, similarity: int, words: int) -> DataFrame:
     """Links that join the groups of truly similar documents of each family."""
     members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     members = members.union(families.select("component", "component").distinct())
@@ -257,15 +259,15 @@ def _verified_links(documents: DataFrame, families: DataFrame, similarity: int)
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
-        a, b = linked_pairs(table["text"], similarity)
+        a, b = linked_pairs(table["text"], similarity, words)
         return pa.table({"a": ids[a], "b": ids[b]})
 
     return tasks.select("task.*", "doc_id", "text").groupBy("of", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
-def linked_pairs(texts: pa.ChunkedArray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
+def linked_pairs(texts: pa.ChunkedArray, similarity: int, words: int) -> tuple[np.ndarray, np.ndarray]:
     """For each text that is similar to others, the first text that links lead to."""
-    shingles, first = shingle_sets(TextBatch(texts))
+    shingles, first = shingle_sets(TextBatch(texts), words)
     sizes = np.diff(first)
     row = np.repeat(np.arange(len(sizes)), sizes)
     order = np.argsort(shingles, kind="stable")
