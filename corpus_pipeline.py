@@ -25,19 +25,28 @@ COPY_SHINGLE_WORDS = 5
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops toxic documents, by a model trained on the labelled ones."""
-    model = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return _without(docs, score_toxicity(docs, model).where(F.col("score") >= THRESHOLD))
+    rows = _with_keys(docs)
+    model = fit_toxicity(rows, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return _without(rows, score_toxicity(_by_key(rows), model).where(F.col("score") >= THRESHOLD))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of each near-duplicate group."""
-    return _without(docs, similar_groups(docs, COPY_SIMILARITY, COPY_SHINGLE_WORDS).where("doc_id <> component_id"))
+    """Keeps the first document of each near-duplicate group, by doc_id."""
+    rows = _with_keys(docs)
+    groups = similar_groups(_by_key(rows), COPY_SIMILARITY, COPY_SHINGLE_WORDS)
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(
+        rows.select("row_key", "doc_id"), "row_key"
+    )
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = members.groupBy("component_id").agg(F.min(place).alias("first")).select("first.row_key")
+    return rows.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold benchmark items."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _without(docs, find_contamination(docs, benchmark).where("contaminated"))
+    rows = _with_keys(docs)
+    return _without(rows, find_contamination(_by_key(rows), benchmark).where("contaminated"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,9 +59,20 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """All documents but the rejected ones, with the columns in their order."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Stores the documents with a row_key of their own, as a doc_id may be null or repeated."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    """The documents with their row_key as doc_id, so that verdicts are on single rows."""
+    return rows.withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """All documents but those whose row_key is the doc_id of a rejected one."""
+    keys = rejected.select(F.col("doc_id").alias("row_key"))
+    return rows.join(keys, "row_key", "left_anti").select([c for c in rows.columns if c != "row_key"])
 
 
 STAGES = [

@@ -17,3 +17,18 @@ def test_near_copies_from_four_fifths_on_are_dropped(spark):
     near[30] = near[60] = "new"
     table = spark.createDataFrame([(1, " ".join(_words(0, 100))), (2, " ".join(near))], SCHEMA)
     assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()] == [1]
+
+
+def test_rows_with_null_and_repeated_ids_are_judged_one_by_one(spark, scratch_dir):
+    item, clean = " ".join(_words(0, 20)), " ".join(_words(500, 40))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    table = spark.createDataFrame([(None, item), (1, item), (1, clean), (None, clean), (2, None)], SCHEMA)
+    kept = corpus_pipeline.drop_contaminated(spark, table, scratch_dir).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, clean), (None, clean), (2, None)]))
+
+
+def test_one_of_equal_rows_is_kept(spark):
+    one, other = " ".join(_words(0, 40)), " ".join(_words(500, 40))
+    table = spark.createDataFrame([(None, one), (3, one), (3, one), (3, other), (None, None)], SCHEMA)
+    kept = corpus_pipeline.drop_near_copies(spark, table, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, one), (3, other), (None, None)]))
