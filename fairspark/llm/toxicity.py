@@ -36,6 +36,8 @@ DECAY = 0.7
 GAPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
 #: Longer words are scored in pieces of this many bytes, so that an insult is not diluted.
 PIECE_BYTES = 20
+#: Bytes from one piece to the next. Pieces overlap by the rest, so an insult is whole in one of them.
+PIECE_STEP = 4
 THRESHOLD = 0.3
 
 # 6-bit codes: letters, digits as the letters they imitate, other digits, bytes of other letters
@@ -65,9 +67,10 @@ class Words:
         batch.find_words(NOT_BLANK)
         self.text = batch.text_of_word(np.arange(len(batch.word_start)))
         length = batch.word_end - batch.word_start
-        parts = -(-length // PIECE_BYTES)
+        parts = 1 + -(-np.maximum(length - PIECE_BYTES, 0) // PIECE_STEP)
         part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        self.start = np.repeat(batch.word_start, parts) + part * PIECE_BYTES
+        last = np.maximum(batch.word_end - PIECE_BYTES, batch.word_start)
+        self.start = np.minimum(np.repeat(batch.word_start, parts) + part * PIECE_STEP, np.repeat(last, parts))
         self.end = np.minimum(self.start + PIECE_BYTES, np.repeat(batch.word_end, parts))
         self.text = np.repeat(self.text, parts)
         self.data = batch.data
