@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairspark.llm.similarity_join import similar_groups
 from fairspark.llm.tables import documents_table, map_batches, stored
 from fairspark.llm.textbatch import NOT_BLANK, TextBatch, text_slices
 
@@ -30,6 +31,8 @@ from fairspark.llm.textbatch import NOT_BLANK, TextBatch, text_slices
 MAX_TRAINING_TEXTS = 20_000
 #: Bound on the words that the machine is fitted to, per class.
 MAX_TRAINING_WORDS = 6_000
+#: Toxic texts, near copies counted once, that a word must stand in to be learned as an insult.
+MIN_TOXIC_TEXTS = 5
 LANDMARKS = 400
 #: Factor for each character that a subsequence spans, and the longest span.
 DECAY = 0.7
@@ -188,7 +191,7 @@ class ToxicityModel:
 
 
 def _text_words(texts: DataFrame) -> DataFrame:
-    """The distinct words of each text, as the model reads them, each with the word before it."""
+    """The distinct words of each text, as the model reads them, with the text's toxic and copy_of."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,22 +200,22 @@ def _text_words(texts: DataFrame) -> DataFrame:
                 data = words.data.tobytes().lower()
                 ranges = zip(words.start.tolist(), words.end.tolist(), strict=True)
                 names = [data[a:b].decode(errors="ignore") for a, b in ranges]
-                found = dict(zip(zip(words.text.tolist(), names, strict=True), ["", *names], strict=False))
-                toxic = part.column("toxic").to_pylist()
+                found = list(set(zip(words.text.tolist(), names, strict=True)))
+                text = pa.array([i for i, _ in found], pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([word for _, word in found], pa.string()),
-                        pa.array(found.values(), pa.string()),
-                        pa.array([toxic[i] for i, _ in found], pa.int64()),
+                        part.column("toxic").take(text),
+                        part.column("copy_of").take(text),
                     ],
-                    names=["word", "previous", "toxic"],
+                    names=["word", "toxic", "copy_of"],
                 )
 
-    return map_batches(_labelled(texts), run, "word string, previous string, toxic bigint")
+    return map_batches(_labelled(texts, "copy_of"), run, "word string, toxic bigint, copy_of bigint")
 
 
-def _labelled(texts: DataFrame) -> DataFrame:
-    return texts.select("text", F.col("toxic").cast("bigint").alias("toxic"))
+def _labelled(texts: DataFrame, *others: str) -> DataFrame:
+    return texts.select("text", F.col("toxic").cast("bigint").alias("toxic"), *others)
 
 
 def _highest_values(texts: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -258,16 +261,20 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(MAX_TRAINING_TEXTS)
     # the sample has a fixed bound, so it is sent to the texts
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    texts = stored(texts.dropDuplicates(["text"]).select("text", "toxic"), "toxicity-sample")
-    n_toxic = texts.where("toxic = 1").count()
-    # near copies repeat a word with its neighbours, so a word counts once for each neighbour
-    counts = _text_words(texts).groupBy("word").agg(
-        F.count_distinct(F.when(F.col("toxic") == 1, F.col("previous"))).alias("bad"),
-        F.sum(1 - F.col("toxic")).alias("good"),
+    texts = texts.dropDuplicates(["text"]).select(F.monotonically_increasing_id().alias("doc_id"), "text", "toxic")
+    texts = stored(texts, "toxicity-sample")
+    # near copies of a toxic text repeat all its words, so they count as one text
+    copies = similar_groups(texts.where("toxic = 1")).select("doc_id", "component_id")
+    grouped = texts.join(copies, "doc_id", "left").withColumn("copy_of", F.coalesce("component_id", "doc_id"))
+    counts = (
+        _text_words(grouped)
+        .distinct()
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     )
     counts = stored(counts, "toxicity-words")
-    least = max(5, n_toxic // 200)
-    insults = _words(counts.where((F.col("bad") >= least) & (F.col("bad") >= 4 * F.col("good"))), F.desc("bad"))
+    enough = (F.col("bad") >= MIN_TOXIC_TEXTS) & (F.col("bad") >= 4 * F.col("good"))
+    insults = _words(counts.where(enough), F.desc("bad"))
     others = _words(counts.where("good >= 2"), F.xxhash64("word"))
     if not insults or not others:
         return ToxicityModel(np.zeros(1 << 18, dtype=np.float32), 1.0, 8.0)
