@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import string
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -88,7 +89,7 @@ class WordTokenizer(dict):
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
         letters = text.rstrip(string.punctuation)
-        if letters != text and letters[-1:].isalpha():
+        if letters != text and _ends_in_letter(letters):
             # letters never share a token with the marks behind them
             marks = text[len(letters) :].encode()
             ids = self[letters.encode()] + self[marks]
@@ -104,8 +105,19 @@ class WordTokenizer(dict):
         return ids
 
 
+def _ends_in_letter(text: str) -> bool:
+    """Whether a text still ends in a letter once it is normalised.
+
+    Some letters turn into a letter and a mark: a capital I with a dot when it is lower-cased, some
+    Indic and Hebrew letters when they are composed.
+    """
+    return unicodedata.normalize("NFC", text[-1:]).lower()[-1:].isalpha()
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(path: str, dtype: np.dtype) -> WordTokenizer:
+def word_tokenizer(path: str, dtype: np.dtype) -> WordTokenizer:
+    """This worker's tokenizer, with the words it has seen in earlier tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(path, dtype)
 
 
@@ -124,8 +136,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, dtype: np.dtype = _ID) -
     end = np.array([END_OF_TEXT], dtype).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = _tokenizer(tokenizer_path, dtype)
+        encode = word_tokenizer(tokenizer_path, dtype)
         task = TaskContext.get().partitionId()
         seen: dict[str, int] = {}
         for batch in batches:
