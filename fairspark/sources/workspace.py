@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -43,10 +44,30 @@ def materialized(df: DataFrame, *name: str, partition_by: Sequence[str] = ()) ->
     Several parts of a query can read it without computing it again. Unlike a cached plan it never
     answers for another query, so a query always sees the current rows of its input tables.
     """
-    spark = df.sparkSession
-    path = run_dir(spark, *name)
+    return written(df, run_dir(df.sparkSession, *name), partition_by)
+
+
+def written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Writes a result to a new folder and returns it as read from there."""
     df.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """For results that are only needed on the way to another: a function that writes a result under a
+    name and returns it as a table. All its tables are deleted at the end."""
+    folder = run_dir(spark, "scratch")
+    try:
+        yield lambda df, name: written(df, f"{folder}/{name}-{uuid.uuid4().hex}")
+    finally:
+        delete_run(spark, folder)
+
+
+def delete_run(spark: SparkSession, folder: str) -> None:
+    """Deletes a folder that `run_dir` named in this run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
