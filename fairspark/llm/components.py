@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairspark.llm.tables import stored
+from fairspark.sources.workspace import scratch_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,22 +17,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     ones, until nothing changes. Every step works on links one by one, so a node may have any
     number of them. Nodes without a link to another node are left out.
     """
-    links = _distinct(links)
-    seen = None
-    while (state := _fingerprint(links)) != seen:
-        seen = state
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        links = _distinct(_to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")))
-        links = _distinct(
-            _to_smallest(links).select("b", "least").union(links.groupBy("a").agg(F.min("b"))).toDF("a", "b")
-        )
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    spark = links.sparkSession
+    with scratch_tables(spark) as keep:
+        links = keep(_distinct(links), "links")
+        seen = None
+        while (state := _fingerprint(links)) != seen:
+            seen = state
+            both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            stars = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+            links = keep(_distinct(stars), "links")
+            stars = _to_smallest(links).select("b", "least").union(links.groupBy("a").agg(F.min("b"))).toDF("a", "b")
+            links = keep(_distinct(stars), "links")
+        return stored(links.select(F.col("a").alias("node"), F.col("b").alias("component")), "components")
 
 
 def _distinct(links: DataFrame) -> DataFrame:
     """Links from larger to smaller nodes."""
-    ends = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
-    return stored(ends.distinct(), "links")
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
