@@ -43,9 +43,9 @@ BAND = 1.5
 ATTEMPTS = 4
 #: Text that one block of a family holds, about, and the most texts.
 BLOCK_BYTES = 1 << 20
-BLOCK_TEXTS = 2048
+BLOCK_TEXTS = 1024
 #: Sets of one signature that are compared at once.
-BLOCK_SETS = 1 << 15
+BLOCK_SETS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -264,8 +264,8 @@ def similar_groups(
         same = sets.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
         first = F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")).alias("first_id")
         sets = keep(sets.join(same, digest, "left").select("doc_id", "n_shingles", first, "parity"), "distinct-sets")
-        near = keep(_near_sets(_signature_rows(documents, similarity, shingle_words), sets, similarity), "near-sets")
-        families = connected_components(near)
+        crowds = keep(_crowds(_signature_rows(documents, similarity, shingle_words)), "crowds")
+        families = connected_components(_near_sets(crowds, sets, similarity))
         links = _verified_links(documents, families, similarity, shingle_words, keep)
         groups = connected_components(links).withColumnRenamed("node", "first_id")
         return stored(
@@ -276,20 +276,24 @@ def similar_groups(
         )
 
 
-def _near_sets(signatures: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Links that join sets of a signature if their parity bits allow a real link."""
+def _crowds(signatures: DataFrame) -> DataFrame:
+    """crowd and doc_id: the documents of each signature that has several.
+
+    Near copies share many signatures. Those with the same documents are one crowd.
+    """
     shared = Window.partitionBy("signature")
-    members = (
-        signatures.withColumn("n", F.count("*").over(shared))
-        .withColumn("crowd", F.bit_xor(F.xxhash64("doc_id")).over(shared))
+    n, members = F.count("*").over(shared), F.bit_xor(F.xxhash64("doc_id")).over(shared)
+    return (
+        signatures.select("doc_id", n.alias("n"), members.alias("members"))
         .where("n > 1")
-        # near copies share many signatures; a crowd of the same documents is looked at once
-        .select(F.xxhash64("n", "crowd").alias("crowd"), "doc_id")
+        .select(F.xxhash64("n", "members").alias("crowd"), "doc_id")
         .distinct()
-        .join(sets, "doc_id")
-        .select("crowd", F.col("first_id").alias("doc_id"), "n_shingles", "parity")
     )
 
+
+def _near_sets(crowds: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links that join the sets of each crowd if their parity bits allow a real link."""
+
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("crowd")
         ids = table["doc_id"].to_numpy()
@@ -298,7 +302,8 @@ def _near_sets(signatures: DataFrame, sets: DataFrame, similarity: int) -> DataF
         )
         return pa.table({"a": ids[a], "b": ids[b]}).filter(pc.field("a") != pc.field("b"))
 
-    tasks = _block_tasks(members, "crowd", F.lit(1), BLOCK_SETS)
+    tasks = _block_tasks(crowds, "crowd", F.lit(1), BLOCK_SETS).join(sets, "doc_id")
+    tasks = tasks.select("of", "i", "j", "crowd", F.col("first_id").alias("doc_id"), "n_shingles", "parity")
     return tasks.groupBy("of", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
@@ -340,7 +345,7 @@ def _folded(parity: bytes, words: int) -> np.ndarray:
 def _block_tasks(rows: DataFrame, key: str, size: Column, block: int) -> DataFrame:
     """Deals rows to tasks (of, i, j) in which each two rows with the same key meet.
 
-    `size` says what a row counts for. Keys with up to `block` of it share a task, a larger one has a
+    `rows` are a stored table; `size` says what a row counts for. Keys with up to `block` of it share a task, a larger one has a
     task for every two of its blocks.
     """
     sizes = rows.groupBy(key).agg(F.sum(size).alias("size")).select(key, F.ceil(F.col("size") / block).cast("int").alias("blocks"))
