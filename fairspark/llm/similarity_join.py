@@ -295,7 +295,7 @@ def _near_sets(crowds: DataFrame, sets: DataFrame, similarity: int) -> DataFrame
     """Links that join the sets of each crowd if their parity bits allow a real link."""
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("crowd")
+        table = table.sort_by([("crowd", "ascending"), ("doc_id", "ascending")])
         ids = table["doc_id"].to_numpy()
         a, b = possible_links(
             table["crowd"].to_numpy(), table["n_shingles"].to_numpy(), table["parity"].to_pylist(), similarity
@@ -310,7 +310,7 @@ def _near_sets(crowds: DataFrame, sets: DataFrame, similarity: int) -> DataFrame
 def possible_links(
     crowd: np.ndarray, sizes: np.ndarray, parity: list[bytes], similarity: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Links between rows of a crowd, sorted by it, that connect all rows that might be similar."""
+    """(row, first row): for rows sorted by crowd, the first of its crowd to which possible links lead."""
     bounds = run_bounds(crowd)
     run = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     # the members of a crowd are compared by as many cells as its smallest set has
@@ -322,18 +322,21 @@ def possible_links(
         bits = np.stack([_folded(parity[i], width) for i in rows])
         left = bounds[1:][run[rows]] - rows
         size = sizes[rows]
-        # a row that is linked to this one; equal names mean that two rows are connected already
-        linked = np.arange(len(rows))
+        # the first row that links lead to
+        root = np.arange(len(rows))
         for step in range(1, int(left.max())):
             i = np.flatnonzero(left > step)
-            i = i[linked[i] != linked[i + step]]
+            i = i[root[i] != root[i + step]]
             i = i[100 * np.minimum(size[i], size[i + step]) >= similarity * np.maximum(size[i], size[i + step])]
             apart = np.bitwise_count(bits[i] ^ bits[i + step]).sum(axis=1, dtype=np.int64)
             i = i[(100 + similarity) * apart <= (100 - similarity) * (size[i] + size[i + step])]
-            found.append((rows[i], rows[i + step]))
-            linked[i + step] = linked[i]
-            while (linked[linked] != linked).any():
-                linked = linked[linked]
+            while len(i := i[root[i] != root[i + step]]):
+                ends = root[i], root[i + step]
+                np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+                while (root[root] != root).any():
+                    root = root[root]
+        moved = np.flatnonzero(root != np.arange(len(rows)))
+        found.append((rows[moved], rows[root[moved]]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -368,6 +371,7 @@ def _verified_links(
     texts = keep(documents.select("doc_id", "text").join(members, "doc_id"), "family-texts")
 
     def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
         ids = table["doc_id"].to_numpy()
         a, b = linked_pairs(table["text"], similarity, words)
         return pa.table({"a": ids[a], "b": ids[b]})
