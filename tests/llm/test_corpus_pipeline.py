@@ -32,3 +32,39 @@ def test_one_of_equal_rows_is_kept(spark):
     table = spark.createDataFrame([(None, one), (3, one), (3, one), (3, other), (None, None)], SCHEMA)
     kept = corpus_pipeline.drop_near_copies(spark, table, "").collect()
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, one), (3, other), (None, None)]))
+
+
+def test_all_stages_run_in_a_row(spark, scratch_dir):
+    schema = "doc_id bigint, text string, lang string, source string, row_key string"
+    clean, copied, item = (" ".join(_words(k, 60)) for k in (1000, 2000, 3000))
+    # made-up insults and a made-up credential
+    toxic = [" ".join([*_words(4000 + 9 * k, 8), "you", "blarghead", "and", "zorkface"]) for k in range(60)]
+    rows = [(1, clean + " password=hunter2hunter2", "en", "a", "x"), (2, copied, "en", "b", None), (3, copied + " more", None, None, "y")]
+    rows += [(4, item, "en", "a", "z"), (5, None, "en", "a", "z"), (None, "", "en", "a", "z")]
+    rows += [(100 + k, t, "en", "a", "t") for k, t in enumerate(toxic)]
+    rows += [(200 + k, " ".join(_words(9000 + 9 * k, 12)), "en", "c", "u") for k in range(60)]
+    labels = [(100 + k, 0, 1) for k in range(60)] + [(200 + k, 1, 0) for k in range(60)]
+    tables = {
+        "documents": spark.createDataFrame(rows, schema),
+        "benchmark": spark.createDataFrame([(1, item)], "item_id bigint, text string"),
+        "labels": spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+    docs = tables["documents"]
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch_dir)
+        assert docs.columns == tables["documents"].columns
+    kept = {r.doc_id: r for r in docs.collect()}
+    assert {1, 2, 5, None} <= set(kept) and not {3, 4} & set(kept)
+    assert "hunter2" not in kept[1].text and kept[1].row_key == "x"
+    packed = {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()}
+    assert packed == set(kept)
+
+
+def test_stages_keep_empty_tables_empty(spark, scratch_dir):
+    schema = "doc_id bigint, text string, lang string, source string"
+    spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id bigint, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).collect() == []
