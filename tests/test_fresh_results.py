@@ -26,7 +26,9 @@ def _rows(df):
 def test_replaced_table_gives_new_result(spark, data_root, scratch_dir, name):
     small, large = (os.path.join(data_root, x) for x in ("sf0.001", "sf0.01"))
     folder = os.path.join(scratch_dir, "tables")
-    shutil.copytree(small, folder)
+    # the tables may be read-only, their copies must not be
+    shutil.copytree(small, folder, copy_function=shutil.copyfile)
+    os.chmod(folder, 0o755)
     before = _rows(JOBS[name](spark, folder))
     for table in ("loan_applications", "model_scores"):
         shutil.copyfile(f"{large}/{table}.parquet", f"{folder}/{table}.parquet")
