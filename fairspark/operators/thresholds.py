@@ -25,9 +25,10 @@ REJECT_MARGIN = 0.15
 PARITY_GRID = [float(f"{k / 100:.2f}") for k in range(10, 91, 5)]
 
 
-def sweep_grid(n: int = 33, lo: float = 0.05, span: float = 0.9) -> list[float]:
-    """n evenly spaced thresholds from lo to lo + span: t_k = lo + k*span/(n-1), in doubles."""
-    return [lo + k * span / (n - 1) for k in range(n)]
+def sweep_grid(n: int = 33, lo: float = 0.05, hi: float = 0.95) -> list[float]:
+    """n evenly spaced thresholds from lo to exactly hi, as multiples of one step in doubles."""
+    step = (hi - lo) / (n - 1)
+    return [lo + k * step for k in range(n)]
 
 
 def _at_grid(df: DataFrame, keys: Sequence[str], grid: Sequence[float], extra: dict[str, Column] | None = None) -> DataFrame:

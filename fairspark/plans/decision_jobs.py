@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairspark.operators import decisions as dx
+from fairspark.operators import odds as ox
+from fairspark.operators import score_quality as sq
 from fairspark.operators import thresholds as tx
 from fairspark.sources.tables import (
     APPLICATIONS,
@@ -18,6 +20,7 @@ from fairspark.sources.tables import (
     read_table,
     scored_applications,
 )
+from fairspark.sources.workspace import run_dir
 
 BY_MODEL = ["model_id"]
 
@@ -121,6 +124,48 @@ def operating_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.operating_point(sweep, BY_MODEL)
 
 
+def equalize_odds(spark: SparkSession, data_dir: str, seed: int = 0, out_dir: str | None = None) -> DataFrame:
+    """Correct each model's delivered decisions so that all gender groups have the same error rates.
+
+    The corrected decisions, one per delivered decision of these groups, are stored in `out_dir` or a
+    new folder of the workspace; the result is the chances they were drawn with.
+    """
+    scored = _scored(spark, data_dir)
+    chances = ox.equalize_odds(scored, BY_MODEL)
+    keys = ["model_id", "application_id"]
+    corrected = ox.correct_decisions(scored.filter(F.col("y").isNotNull()), chances, keys, BY_MODEL, seed=seed)
+    corrected.select(*keys, "group_value", "decision", "corrected").write.mode("errorifexists").parquet(
+        out_dir or run_dir(spark, "corrected_decisions")
+    )
+    return chances
+
+
+def reopen_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declined applicants of live and former models whom their group's fair threshold would approve,
+    with how far their score lies above it."""
+    scored = _scored(spark, data_dir)
+    out = tx.apply_thresholds(
+        scored.withColumn("delivered", F.col("decision")), tx.optimize_thresholds(scored, BY_MODEL), BY_MODEL
+    )
+    # the model registry is a handful of rows
+    deployed = read_table(spark, data_dir, "models").where(F.col("status").isin("champion", "retired")).select("model_id")
+    out = out.join(F.broadcast(deployed), "model_id", "left_semi").where("delivered = 0 AND decision = 1 AND y = 0")
+    return out.select(
+        "model_id", "application_id", "branch_code", "group_value", "scored_at", "score", "threshold",
+        (F.col("score") - F.col("threshold")).alias("margin"),
+    )
+
+
+def calibration_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For whom are each model's scores too high or too low?"""
+    return sq.calibration(_scored(spark, data_dir), BY_MODEL)
+
+
+def score_drift_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each gender group's scores have moved since the model's first month."""
+    return sq.score_drift(_scored(spark, data_dir), BY_MODEL)
+
+
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key-based pairing of current applications with each model's latest score, with the
     counts a positional pairing would hide: unpaired on either side and tied latest keys."""

@@ -98,6 +98,7 @@ def _history_rows(apps: DataFrame, run_id: str, user_name: str, file_name: str)
     profile = F.to_json(F.struct("missing_pct", "duplicate_pct", "imbalanced", F.col("quality_score").alias("score")))
     return s.select(
         hx.record_id(F.lit(run_id), F.col("slice")).alias("result_id"),
+        F.lit(run_id).alias("run_id"),
         F.lit(user_name).alias("user_name"),
         F.lit(file_name).alias("file_name"),
         "slice",
@@ -114,7 +115,7 @@ def _history_rows(apps: DataFrame, run_id: str, user_name: str, file_name: str)
 def record_audits(spark: SparkSession, data_dir: str, run_id: str = "loan-audit", user_name: str = "auditor",
                   history: str | None = None) -> DataFrame:
     """Audit the whole table and every branch, append one record per slice to the history
-    (partitioned by user), and return this run's records.
+    (partitioned by user), and return this run's records, also those of slices that the table no longer has.
 
     Record ids derive from (run_id, slice), and only ids absent from the history are appended,
     so rerunning a run (also after a stop mid-way) adds no duplicates.
@@ -128,10 +129,7 @@ def record_audits(spark: SparkSession, data_dir: str, run_id: str = "loan-audit"
         new = new.join(existing.select("result_id"), "result_id", "left_anti")
     new.write.mode("append").partitionBy("user_name").parquet(path)
     apps.unpersist()
-    stored = spark.read.parquet(path)
-    ids = _history_rows(apps, run_id, user_name, APPLICATIONS).select("result_id")
-    mine = stored.join(ids, "result_id", "left_semi")
-    return mine.select(
+    return spark.read.parquet(path).where(F.col("run_id") == run_id).select(
         "result_id", "user_name", "slice", "target_column", "protected_column", "rows",
         F.col("metrics.fairness_score").alias("fairness_score"),
         F.col("metrics.quality_score").alias("quality_score"),

@@ -46,6 +46,13 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
+def _same(a: tuple, b: tuple) -> bool:
+    """Equal up to one unit of the last kept digit, as a mean may lie just between two of them."""
+    return all(
+        x == y or (isinstance(x, float) and isinstance(y, float) and abs(x - y) < 1.01e-6) for x, y in zip(a, b, strict=True)
+    )
+
+
 def compare(spark_df, data_dir: str, sql: str) -> list[str]:
     """Rows of both sides as sorted, normalised tuples; returns a list of differences."""
     s_cols = spark_df.columns
@@ -59,7 +66,7 @@ def compare(spark_df, data_dir: str, sql: str) -> list[str]:
     if len(s_rows) != len(d_rows):
         problems.append(f"row count {len(s_rows)} vs {len(d_rows)}")
     for a, b in zip(s_rows, d_rows):
-        if a != b:
+        if not _same(a, b):
             problems.append(f"spark {a}\n   sql {b}")
             if len(problems) > 5:
                 break

@@ -61,7 +61,8 @@ def test_sweep_shares_never_rise(scored):
     assert len(sw) == 2 * 33
     ks = [r.k for r in sw if r.model_id == "m1"]
     assert ks == list(range(33))
-    assert sw[-1].threshold == 0.05 + 32 * 0.9 / 32 and sw[0].threshold == 0.05
+    # written out by hand; the second differs in its last digit if k is multiplied first
+    assert [sw[k].threshold for k in (0, 1, 16, 32)] == [0.05, 0.078125, 0.49999999999999994, 0.95]
 
 
 def test_group_positive_rate_is_monotone(spark, scored):
