@@ -1,12 +1,11 @@
 """Validated, idempotent ingestion of the raw feeds into curated tables.
 
 Each call merges one batch. The batch is checked against the declared schema, bad rows go to
-a quarantine folder with their reasons, and the good rows are written under
-`<state>/versions/batch=<id>`; replaying a batch (also after a stop mid-write) overwrites
-the same folder, so nothing is counted twice. The curated table is derived from all good
-versions: exact copies collapse, then the latest version per key wins. Because the merge is
-a set union followed by a deterministic pick, any split of the feed into batches, in any
-order, gives the same curated table.
+a quarantine folder with their reasons, and the good rows are merged into a stored table of
+which only the touched buckets are rewritten. It keeps every distinct version of a key and
+marks the latest; the curated table is the marked rows. Because the merge is a set union
+followed by a deterministic pick, any split of the feed into batches, in any order, gives the
+same curated table, and replaying a batch (also after a stop) changes nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fairspark.functions import nan_to_null
-from fairspark.sources.workspace import read_parquet_or_none
+from fairspark.sources.bucketed import BucketedTable
 
 APPLICATION_SCHEMA = T.StructType([
     T.StructField("application_id", T.LongType()), T.StructField("loan_ref", T.StringType()),
@@ -72,16 +71,17 @@ def _split_good_bad(df: DataFrame, checks: Sequence[tuple[Column, str]]) -> tupl
     return good, bad
 
 
-def _write_batch(good: DataFrame, bad: DataFrame, state_dir: str, batch_id: str) -> None:
-    good.distinct().write.mode("overwrite").parquet(f"{state_dir}/versions/batch={batch_id}")
+def _merge_batch(table: BucketedTable, good: DataFrame, bad: DataFrame, state_dir: str, batch_id: str) -> None:
     bad.write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id}")
+    table.add(good)
 
 
-def _versions(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
-    v = read_parquet_or_none(spark, f"{state_dir}/versions")
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return v.select(*[f.name for f in schema.fields]).distinct()
+def _current(table: BucketedTable, schema: T.StructType) -> DataFrame:
+    rows = table.read()
+    if rows is None:
+        # nothing good has come yet
+        rows = table.merge(table.spark.createDataFrame([], schema))
+    return rows.filter("is_current")
 
 
 def application_checks(df: DataFrame, branches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,20 +104,28 @@ def application_checks(df: DataFrame, branches: DataFrame) -> tuple[DataFrame, D
 def merge_applications(spark: SparkSession, batch: DataFrame, branches: DataFrame, state_dir: str, batch_id: str) -> DataFrame:
     """Merge one batch of the application feed and return the curated table."""
     good, bad = application_checks(check_schema(batch, APPLICATION_SCHEMA), branches)
-    _write_batch(good, bad, state_dir, batch_id)
+    _merge_batch(_application_table(spark, state_dir), good, bad, state_dir, batch_id)
     return curated_applications(spark, state_dir)
 
 
+def _application_versions(rows: DataFrame) -> DataFrame:
+    """Distinct versions with the number of them per application, the latest marked."""
+    cols = APPLICATION_SCHEMA.names
+    w = Window.partitionBy("application_id")
+    latest = w.orderBy(F.col("ingested_at").desc(), *[F.col(c).asc_nulls_first() for c in cols])
+    return rows.select(*cols).distinct().select(
+        *cols, F.count(F.lit(1)).over(w).alias("version_count"), (F.row_number().over(latest) == 1).alias("is_current")
+    )
+
+
+def _application_table(spark: SparkSession, state_dir: str) -> BucketedTable:
+    return BucketedTable(spark, f"{state_dir}/table", ["application_id"], _application_versions)
+
+
 def curated_applications(spark: SparkSession, state_dir: str) -> DataFrame:
     """Per application_id: its good row with the latest ingested_at and the number of distinct
     good versions."""
-    v = _versions(spark, state_dir, APPLICATION_SCHEMA)
-    w = Window.partitionBy("application_id")
-    cols = [f.name for f in APPLICATION_SCHEMA.fields]
-    ranked = v.withColumn("version_count", F.count(F.lit(1)).over(w)).withColumn(
-        "_rn", F.row_number().over(w.orderBy(F.col("ingested_at").desc(), *[F.col(c).asc_nulls_first() for c in cols]))
-    )
-    return ranked.filter(F.col("_rn") == 1).select(*cols, "version_count")
+    return _current(_application_table(spark, state_dir), APPLICATION_SCHEMA).select(*APPLICATION_SCHEMA.names, "version_count")
 
 
 def score_checks(df: DataFrame, models: DataFrame, applications: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -142,18 +150,26 @@ def merge_scores(spark: SparkSession, batch: DataFrame, models: DataFrame, appli
                  batch_id: str) -> DataFrame:
     """Merge one batch of delivered scores and return the curated table."""
     good, bad = score_checks(check_schema(batch, SCORE_SCHEMA), models, applications)
-    _write_batch(good, bad, state_dir, batch_id)
+    _merge_batch(_score_table(spark, state_dir), good, bad, state_dir, batch_id)
     return curated_scores(spark, state_dir)
 
 
+def _score_versions(rows: DataFrame) -> DataFrame:
+    """Deliveries, each score_id once, with the latest of each application and model marked."""
+    w = Window.partitionBy("application_id", "model_id")
+    latest = w.orderBy(F.col("scored_at").desc(), F.col("score_id").desc())
+    return rows.select(*SCORE_SCHEMA.names).dropDuplicates(["score_id"]).select(
+        *SCORE_SCHEMA.names, (F.count(F.lit(1)).over(w) > 1).alias("rescored"), (F.row_number().over(latest) == 1).alias("is_current")
+    )
+
+
+def _score_table(spark: SparkSession, state_dir: str) -> BucketedTable:
+    return BucketedTable(spark, f"{state_dir}/table", ["application_id"], _score_versions)
+
+
 def curated_scores(spark: SparkSession, state_dir: str) -> DataFrame:
     """Per (application_id, model_id): the good row with the latest scored_at (ties: larger
     score_id), and whether the pair has more than one distinct good score_id."""
-    v = _versions(spark, state_dir, SCORE_SCHEMA).dropDuplicates(["score_id"])
-    w = Window.partitionBy("application_id", "model_id")
-    ranked = v.withColumn("_ids", F.count(F.lit(1)).over(w)).withColumn(
-        "_rn", F.row_number().over(w.orderBy(F.col("scored_at").desc(), F.col("score_id").desc()))
-    )
-    return ranked.filter(F.col("_rn") == 1).select(
-        "application_id", "model_id", "score_id", "run_id", "scored_at", "score", "decision", (F.col("_ids") > 1).alias("rescored")
+    return _current(_score_table(spark, state_dir), SCORE_SCHEMA).select(
+        "application_id", "model_id", "score_id", "run_id", "scored_at", "score", "decision", "rescored"
     )

@@ -5,35 +5,26 @@ decision_monitor_stream
     score joins the current application (a static, keyed table); decisions and approvals are
     counted per (model, UTC day of scored_at, group) without a watermark, so a late score
     lands in its own day however late it is. The aggregate is small (models x days x groups)
-    and is written whole on every micro-batch by a foreachBatch sink, which is idempotent.
+    and is written whole on every micro-batch, as one more file, of which readers take the latest.
 
 fairness_by_day_stream
-    Application versions stream in. applyInPandasWithState keeps, per application, its
-    current version (latest ingested_at) and emits count deltas: -1 for the version it
-    replaces and +1 for the new one. A foreachBatch sink adds the deltas of each micro-batch
-    to a small (day, group, label) count table, skipping batch ids it has already applied,
-    so a restart from the checkpoint neither loses nor double-counts rows.
+    Application versions stream in. Each micro-batch is merged into a stored table that keeps
+    the current version (latest ingested_at) of every application, and with it the counts per
+    day, group and label of the touched buckets, so a correction takes the place of what it
+    corrects. Merging a micro-batch twice changes nothing, so a restart from the checkpoint
+    neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fairspark.functions import day_of, group_value, nan_to_null, r4, yes_no_label
 from fairspark.operators import fairness as fx
+from fairspark.sources.bucketed import BucketedTable
 from fairspark.sources.workspace import read_parquet_or_none
 
-# The per-application state function runs in Python workers; pickling this module by value
-# lets workers run it even where the package is not installed next to Spark.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _run(query_builder, checkpoint: str, trigger_once: bool = True):
     q = query_builder.option("checkpointLocation", checkpoint)
@@ -57,96 +48,66 @@ def decision_counts(scores: DataFrame, current_apps: DataFrame) -> DataFrame:
 
 def decision_monitor_stream(spark: SparkSession, scores_stream: DataFrame, current_apps: DataFrame, out_dir: str,
                             checkpoint: str, trigger_once: bool = True):
-    """Start the daily decision monitor; results land in `out_dir` (rewritten per micro-batch)."""
+    """Start the daily decision monitor; each micro-batch adds its result to `out_dir`."""
     agg = decision_counts(scores_stream, current_apps)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        done = read_parquet_or_none(spark, out_dir)
+        last = done.agg(F.max("batch")).first()[0] if done is not None else None
+        if last is None or last < batch_id:
+            # a single file is there as a whole or not at all
+            batch.withColumn("batch", F.lit(batch_id)).coalesce(1).write.mode("append").parquet(out_dir)
 
     return _run(agg.writeStream.outputMode("complete").foreachBatch(sink), checkpoint, trigger_once)
 
 
 def read_decision_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
     r = spark.read.parquet(out_dir)
-    return r.select(
+    last = r.agg(F.max("batch")).first()[0]
+    return r.filter(F.col("batch") == last).select(
         "model_id", "day", "group_value", "decisions", "approvals",
         F.when(F.col("decisions") > 0, r4(F.col("approvals") / F.col("decisions"))).alias("approval_rate"),
     )
 
 
-_STATE_SCHEMA = "ingested_at_us long, day int, grp string, y int"
-_DELTA_SCHEMA = "day date, group_value string, y int, delta long"
-
-
-def _current_version(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per application: keep the version with the latest ingested_at and emit count deltas."""
-    old = state.get if state.exists else None
-    best = old
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        i = pdf["ingested_at_us"].idxmax()
-        row = pdf.loc[i]
-        cand = (int(row["ingested_at_us"]), None if pd.isna(row["day"]) else int(row["day"]),
-                None if pd.isna(row["grp"]) else str(row["grp"]), None if pd.isna(row["y"]) else int(row["y"]))
-        if best is None or cand[0] > best[0]:
-            best = cand
-    if best is None or (old is not None and best[0] == old[0]):
-        return
-    out = []
-    if old is not None and old[1] is not None:
-        out.append((old[1], old[2], old[3], -1))
-    if best[1] is not None:
-        out.append((best[1], best[2], best[3], 1))
-    state.update(best)
-    if out:
-        d = pd.DataFrame(out, columns=["day", "group_value", "y", "delta"])
-        d["day"] = pd.to_datetime(d["day"], unit="D").dt.date
-        d["y"] = d["y"].astype("Int32")
-        yield d
-
-
-def version_deltas(apps_stream: DataFrame) -> DataFrame:
-    """Count deltas (day, group, y, +/-1) as application versions are replaced."""
-    x = apps_stream.select(
-        "application_id",
-        F.unix_micros("ingested_at").alias("ingested_at_us"),
-        F.unix_date(day_of("submitted_at")).alias("day"),
-        group_value("gender").alias("grp"),
-        yes_no_label("loan_status").alias("y"),
-    )
-    return x.groupBy("application_id").applyInPandasWithState(
-        _current_version, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def _current_versions(rows: DataFrame) -> DataFrame:
+    """The latest version of each application; equal times are copies of one version."""
+    version = F.struct("day", "group_value", "y")
+    latest = rows.groupBy("application_id").agg(F.max("ingested_at").alias("ingested_at"), F.max_by(version, "ingested_at").alias("v"))
+    return latest.select("application_id", "ingested_at", "v.*")
+
+
+def _counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("bucket", "day", "group_value", "y").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _version_table(spark: SparkSession, counts_dir: str) -> BucketedTable:
+    return BucketedTable(spark, counts_dir, ["application_id"], _current_versions, _counts)
 
 
 def fairness_by_day_stream(spark: SparkSession, apps_stream: DataFrame, counts_dir: str, checkpoint: str,
                            trigger_once: bool = True):
-    """Start the running daily DI monitor; (day, group, y) counts accumulate under `counts_dir`."""
-    deltas = version_deltas(apps_stream)
+    """Start the running daily DI monitor; versions and their counts are kept under `counts_dir`."""
+    versions = apps_stream.select(
+        "application_id",
+        "ingested_at",
+        day_of("submitted_at").alias("day"),
+        group_value("gender").alias("group_value"),
+        yes_no_label("loan_status").alias("y"),
+    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        snaps = read_parquet_or_none(spark, f"{counts_dir}/snapshots")
-        prev = None
-        if snaps is not None:
-            last = snaps.agg(F.max("batch")).first()[0]
-            if last is not None and last >= batch_id:
-                return  # this micro-batch was applied before a restart
-            prev = snaps.filter(F.col("batch") == last).drop("batch")
-        add = batch.groupBy("day", "group_value", "y").agg(F.sum("delta").alias("n"))
-        merged = add if prev is None else prev.unionByName(add)
-        merged = merged.groupBy("day", "group_value", "y").agg(F.sum("n").alias("n")).filter(F.col("n") != 0)
-        # Each snapshot is complete once its write commits; readers take the latest batch.
-        merged.write.mode("overwrite").parquet(f"{counts_dir}/snapshots/batch={batch_id}")
-
-    return _run(deltas.writeStream.outputMode("append").foreachBatch(sink), checkpoint, trigger_once)
+        _version_table(batch.sparkSession, counts_dir).add(batch)
+
+    return _run(versions.writeStream.outputMode("append").foreachBatch(sink), checkpoint, trigger_once)
 
 
 def read_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    """The latest committed (day, group_value, y, n) snapshot."""
-    snaps = spark.read.parquet(f"{counts_dir}/snapshots")
-    last = snaps.agg(F.max("batch").alias("_last"))
-    return snaps.join(last, snaps["batch"] == last["_last"]).select("day", "group_value", "y", "n")
+    """Current applications per (day, group_value, y), without those that have no day."""
+    counts = _version_table(spark, counts_dir).read_summary()
+    if counts is None:
+        return spark.createDataFrame([], "day date, group_value string, y int, n bigint")
+    return counts.filter(F.col("day").isNotNull()).groupBy("day", "group_value", "y").agg(F.sum("n").alias("n"))
 
 
 def daily_disparity(counts: DataFrame) -> DataFrame:

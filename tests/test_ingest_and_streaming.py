@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fairspark.sources import ingest as ig
+from fairspark.sources.bucketed import BucketedTable
 from fairspark.sources.tables import read_table
 from fairspark.streaming import monitors as sm
 
@@ -88,3 +90,46 @@ def test_decision_monitor_equals_batch(spark, sf001, scratch_dir):
         "approval_rate", F.when(F.col("decisions") > 0, F.rint(F.col("approvals") / F.col("decisions") * 1e4) / 1e4 + 0.0)
     )
     assert _rows(streamed) == _rows(batch)
+
+
+def _largest(rows):
+    return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+
+def _sums(rows):
+    return rows.groupBy("bucket").agg(F.sum("v").alias("total"))
+
+
+def _table(spark, folder):
+    return BucketedTable(spark, folder, ["k"], _largest, _sums)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "table")
+    table = _table(spark, folder)
+    assert table.read() is None
+    table.add(spark.range(100).selectExpr("id AS k", "1L AS v"), buckets=16)
+    first = set(os.listdir(f"{folder}/versions"))
+    table.add(spark.createDataFrame([(7, 5), (7, 3), (500, 2)], "k bigint, v bigint"))
+    (second,) = set(os.listdir(f"{folder}/versions")) - first
+    assert 1 <= len([x for x in os.listdir(f"{folder}/versions/{second}/rows") if x.startswith("bucket=")]) <= 2
+    expected = {k: 1 for k in range(100)} | {7: 5, 500: 2}
+    assert {r.k: r.v for r in table.read().collect()} == expected
+    assert table.read_summary().agg(F.sum("total")).first()[0] == sum(expected.values())
+
+
+def test_stop_before_the_manifest_leaves_the_old_table(spark, scratch_dir, monkeypatch):
+    folder = os.path.join(scratch_dir, "table")
+    table = _table(spark, folder)
+    table.add(spark.range(50).selectExpr("id AS k", "1L AS v"))
+
+    def stop(rows):
+        raise RuntimeError("stopped")
+
+    broken = BucketedTable(spark, folder, ["k"], _largest, stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        broken.add(spark.range(60).selectExpr("id AS k", "2L AS v"))
+    assert table.read().agg(F.sum("v")).first()[0] == 50
+    for _ in range(2):
+        table.add(spark.range(60).selectExpr("id AS k", "2L AS v"))
+        assert table.read().agg(F.sum("v")).first()[0] == 120
