@@ -62,13 +62,15 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def _with_keys(docs: DataFrame) -> tuple[str, DataFrame]:
-    """Stores the documents with a key for each row, as a doc_id may be null or repeated.
+    """The documents with a key for each row: its doc_id, or a stored number if some are null or repeated.
 
     Returns the key's name, which no other column has, and the table.
     """
     key = "row_key"
     while key in docs.columns:
         key += "_"
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return key, docs.withColumn(key, F.col("doc_id"))
     return key, stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
 
 

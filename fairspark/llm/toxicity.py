@@ -137,7 +137,7 @@ def _kernel(words: list[str], landmarks: list[str]) -> tuple[np.ndarray, np.ndar
     out = np.zeros((len(words), len(landmarks)))
     row, at, value = row[known], at[known], value[known]
     order = np.argsort(row, kind="stable")
-    for part in np.array_split(order, max(1, len(order) // 50_000)):
+    for part in np.array_split(order, max(1, len(order) // 4_000)):
         np.add.at(out, row[part], features[at[part]] * value[part, None])
     return out, features, used
 
