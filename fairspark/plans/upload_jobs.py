@@ -4,17 +4,18 @@ check its preset roles, scan it for bias, and record one audit per file in the h
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fairspark.functions import r2
+from fairspark.functions import r2, r3
 from fairspark.operators import fairness as fx
 from fairspark.operators import history as hx
-from fairspark.operators.profile import IMBALANCE_PCT, PROTECTED_KEYWORDS
+from fairspark.operators.profile import IMBALANCE_PCT, PROTECTED_KEYWORDS, TARGET_KEYWORDS
 from fairspark.sources import uploads as ux
 from fairspark.sources.tables import read_table
-from fairspark.sources.workspace import read_parquet_or_none, table_dir
+from fairspark.sources.workspace import materialized, read_parquet_or_none, scratch_tables, table_dir
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,25 +32,21 @@ def preset_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return ux.preset_roles(files)
 
 
-def upload_profiles(files: DataFrame, cells: DataFrame) -> DataFrame:
+def upload_profiles(files: DataFrame, cells: DataFrame, columns: DataFrame | None = None) -> DataFrame:
     """Per upload: rows, columns, missing cells, duplicate rows and the 0-100 quality score
-    (imbalance counted over columns whose names look protected)."""
-    c = F.col("cell")
-    missing = cells.groupBy("upload_id").agg(F.count(F.when(c.isNull(), True)).alias("missing_cells"))
+    (imbalance counted over columns whose names look protected).
+    `columns` (from column_profiles over the same files) may be passed when already stored."""
+    columns = columns if columns is not None else column_profiles(files, cells)
+    per_column = columns.groupBy("upload_id").agg(
+        F.sum("missing").alias("missing_cells"),
+        F.count(F.when(F.col("keyword").isNotNull() & (F.col("top_pct") > IMBALANCE_PCT), True)).alias("imbalanced"),
+    )
     rowsets = cells.groupBy("upload_id", "row_no").agg(F.sort_array(F.collect_list(F.struct("ordinal", "cell"))).alias("_row"))
     dups = rowsets.groupBy("upload_id", "_row").agg(F.count(F.lit(1)).alias("_c")).groupBy("upload_id").agg(
         F.sum(F.col("_c") - 1).alias("duplicate_rows")
     )
-    named = cells.join(files.select("upload_id", "names"), "upload_id").withColumn("_name", F.lower(F.get(F.col("names"), F.col("ordinal"))))
-    prot = F.lit(False)
-    for k in PROTECTED_KEYWORDS:
-        prot = prot | F.col("_name").contains(k)
-    vc = named.filter(prot & c.isNotNull()).groupBy("upload_id", "ordinal", "cell").agg(F.count(F.lit(1)).alias("_c"))
-    imb = vc.groupBy("upload_id", "ordinal").agg((r2(F.lit(100.0) * F.max("_c") / F.sum("_c")) > IMBALANCE_PCT).alias("_imb")).groupBy(
-        "upload_id"
-    ).agg(F.count(F.when(F.col("_imb"), True)).alias("imbalanced"))
     ok = F.col("status") == "ok"
-    x = files.join(missing, "upload_id", "left").join(dups, "upload_id", "left").join(imb, "upload_id", "left")
+    x = files.join(per_column, "upload_id", "left").join(dups, "upload_id", "left")
     rows = F.when(ok, F.col("data_rows")).otherwise(F.lit(0)).cast("bigint")
     cols = F.when(ok, F.col("width")).otherwise(F.lit(0)).cast("bigint")
     mc = F.coalesce(F.col("missing_cells"), F.lit(0)).cast("bigint")
@@ -67,22 +64,67 @@ def upload_profiles(files: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def column_profiles(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per upload: an array with each column's name, type, filled cells and distinct values, and for
-    numeric columns the smallest, largest and mean value."""
-    number = F.col("cell").try_cast("double")
-    values = cells.groupBy("upload_id", "ordinal").agg(
-        F.count_distinct("cell").alias("distinct"), F.min(number).alias("min"), F.max(number).alias("max"), F.avg(number).alias("mean")
+def _first_keyword(name: Column, keywords: Sequence[str]) -> Column:
+    """The first keyword that a column name contains."""
+    return F.coalesce(*[F.when(F.lower(name).contains(k), F.lit(k)) for k in keywords])
+
+
+def column_profiles(files: DataFrame, cells: DataFrame, top: int = 10) -> DataFrame:
+    """One row per column of every parsed file: type, missing cells, distinct values, statistics of
+    numeric and boolean columns, the `top` most frequent values of string columns, and how much the
+    column looks like a protected attribute or an outcome.
+
+    Everything comes from one table of typed value counts. A column's counts are no larger than its
+    file, which is one row of the uploads, so medians and rankings fit a task.
+    """
+    key = ["upload_id", "ordinal"]
+    types = ux.column_types(files, cells)
+    counts = ux.value_counts(types, cells)
+    v, c = F.col("number"), F.col("rows")
+    filled = v.isNotNull() | F.col("text").isNotNull()
+    n = F.coalesce(F.sum(F.when(filled, c)), F.lit(0))
+    x = counts.groupBy(*key).agg(
+        n.alias("_n"), (F.sum(c) - n).alias("missing"), F.count(F.when(filled, True)).alias("distinct"),
+        F.max(F.when(filled, c)).alias("_top"), F.min(v).alias("min"), F.max(v).alias("max"),
+        (F.sum(v * c) / F.sum(F.when(v.isNotNull(), c))).alias("mean"), F.percentile(v, F.lit(0.5), c).alias("median"),
+    )
+    # Moments around the mean, which must be known first.
+    d = v - F.col("mean")
+    moments = counts.filter(v.isNotNull()).join(x.select(*key, "mean"), key).groupBy(*key).agg(
+        F.sum(c * d * d).alias("_m2"), F.sum(c * d * d * d).alias("_m3")
     )
-    numeric = F.col("inferred_type").isin("bigint", "double")
-    column = F.struct(
-        "ordinal", F.col("column_name").alias("name"), F.col("inferred_type").alias("type"), "non_null", "distinct",
-        *[F.when(numeric, F.col(c)).alias(c) for c in ("min", "max", "mean")],
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(c.desc(), "text"))
+    frequent = counts.filter(F.col("text").isNotNull()).withColumn("_rank", rank).filter(F.col("_rank") <= top)
+    frequent = frequent.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("_rank", "text", "rows"))).alias("_values"))
+    x = types.join(x, key).join(moments, key, "left").join(frequent, key, "left")
+    x = x.join(files.select("upload_id", "width", "data_rows"), "upload_id")
+    size, m2 = F.col("_n").cast("double"), F.col("_m2")
+    constant = F.col("min") == F.col("max")
+    skew = F.when(size < 3, None).when(constant, 0.0).otherwise(
+        F.sqrt(size * (size - 1)) / (size - 2) * F.col("_m3") / size / F.pow(m2 / size, F.lit(1.5))
     )
-    # an array is as long as its file is wide
-    return ux.column_types(files, cells).join(values, ["upload_id", "ordinal"]).groupBy("upload_id").agg(
-        F.array_sort(F.collect_list(column)).alias("column_profiles")
+    name = F.col("column_name")
+    looks = (
+        F.when(_first_keyword(name, TARGET_KEYWORDS).isNotNull(), 3).otherwise(0)
+        + F.when(F.col("distinct") == 2, 2).otherwise(0)
+        + F.when(F.col("ordinal") == F.col("width") - 1, 1).otherwise(0)
     )
+    return x.select(
+        *key, "column_name", "inferred_type", "missing", r2(F.lit(100.0) * F.col("missing") / F.col("data_rows")).alias("missing_pct"),
+        "distinct", r3("mean").alias("mean"), r3("median").alias("median"),
+        r3(F.when(size >= 2, F.when(constant, 0.0).otherwise(F.sqrt(m2 / (size - 1))))).alias("std"),
+        r3("min").alias("min"), r3("max").alias("max"), r3(skew).alias("skew"),
+        F.transform("_values", lambda e: F.struct(e["text"].alias("value"), e["rows"].alias("rows"))).alias("top_values"),
+        _first_keyword(name, PROTECTED_KEYWORDS).alias("keyword"), looks.cast("int").alias("target_score"),
+        r2(F.lit(100.0) * F.col("_top") / F.col("_n")).alias("top_pct"),
+    )
+
+
+def profile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full column profile of every uploaded file that parses."""
+    with scratch_tables(spark) as keep:
+        files, cells = ux.files_and_cells(keep(ux.parse(_uploads(spark, data_dir)), "parsed"))
+        return materialized(column_profiles(files, cells).drop("top_pct"), "column-profiles")
 
 
 def labelled_rows(files: DataFrame, cells: DataFrame) -> DataFrame:
@@ -156,39 +198,43 @@ def upload_bias_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fairness_scores(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per upload with at least two rated groups: the four label metrics and the 0-100 share of them
-    that pass."""
-    m = fx.label_metrics(labelled_rows(files, cells), ["upload_id"]).filter("groups >= 2")
+    """Per upload with at least one rated group: the four label metrics and the 0-100 share of them
+    that pass. A single group is compared with itself."""
+    m = fx.label_metrics(labelled_rows(files, cells), ["upload_id"]).filter("groups >= 1")
     names = ["disparate_impact", "demographic_parity", "statistical_parity", "theil_index"]
     passed = sum(F.coalesce(fx.metric_passed(n, F.col(n)).cast("int"), F.lit(0)) for n in names)
     return m.select("upload_id", *names, F.rint(F.lit(100.0) * passed / F.lit(len(names))).alias("fairness_score"))
 
 
-def analyze_upload(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
-    """Parse, validate, profile and audit every upload, and append one audit record per upload to the
-    upload history (partitioned by user; record ids derive from upload ids, so reruns add nothing).
-    Returns the per-upload profile.
+def upload_audits(files: DataFrame, cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """One audit per upload: its profile and roles, scores, verdict, and `column_profiles`, an array as
+    long as the file is wide.
 
-    A file that cannot be parsed, lacks its role columns or has fewer than two rated groups is stored
-    without a score and verdict, and so does not count as passing.
+    A file that cannot be parsed has no scores; one that lacks its role columns or any labelled row in a
+    group has no fairness score and verdict. Neither counts as passing.
     """
-    files, cells = ux.parsed(_uploads(spark, data_dir))
-    prof = upload_profiles(files, cells)
     roles = ux.preset_roles(files).select("upload_id", "protected_column", "target_column", "roles_present")
-    rec = prof.join(roles, "upload_id", "left").join(fairness_scores(files, cells), "upload_id", "left")
-    rec = rec.join(column_profiles(files, cells), "upload_id", "left")
+    described = columns.drop("top_pct").withColumnsRenamed({"column_name": "name", "inferred_type": "type"})
+    # Ordinals differ within a file, so the arrays are in the order of its columns.
+    profiles = described.groupBy("upload_id").agg(
+        F.array_sort(F.collect_list(F.struct(*described.columns[1:]))).alias("column_profiles")
+    )
+    x = upload_profiles(files, cells, columns).join(roles, "upload_id").join(profiles, "upload_id", "left")
+    x = x.join(fairness_scores(files, cells), "upload_id", "left")
     score = F.col("fairness_score")
+    return x.withColumn("verdict", F.when(score.isNotNull(), hx.verdict_of_score(score))).withColumn(
+        "confidence_score", F.when(F.col("status") == "ok", hx.confidence_of_rows(F.col("rows")))
+    )
+
+
+def audit_records(audits: DataFrame) -> DataFrame:
+    """The audits as records of the audit history. Record ids derive from upload ids."""
     metrics = F.struct(
-        score,
-        F.col("quality_score").cast("double").alias("quality_score"),
-        hx.confidence_of_rows(F.col("rows")).alias("confidence_score"),
-        F.when(score.isNotNull(), hx.verdict_of_score(score)).alias("verdict"),
-        F.col("disparate_impact"),
-        F.col("statistical_parity").alias("statistical_parity_gap"),
-        F.col("theil_index"),
+        "fairness_score", F.col("quality_score").cast("double").alias("quality_score"), "confidence_score", "verdict",
+        "disparate_impact", F.col("statistical_parity").alias("statistical_parity_gap"), "theil_index",
     )
     profile = F.struct("status", "layout", "roles_present", "columns", "missing_cells", "duplicate_rows", "column_profiles")
-    records = rec.select(
+    return audits.select(
         F.sha2(F.concat(F.lit("upload|"), F.col("upload_id").cast("string")), 256).alias("result_id"),
         "user_name", "file_name", F.lit(None).cast("string").alias("slice"), "target_column", "protected_column",
         "rows", metrics.alias("metrics"),
@@ -196,9 +242,36 @@ def analyze_upload(spark: SparkSession, data_dir: str, history: str | None = Non
         F.to_json(profile).alias("profile_json"),
         F.current_timestamp().alias("created_at"),
     )
+
+
+def _audited(spark: SparkSession, data_dir: str, history: str | None) -> DataFrame:
+    """Audits every upload and appends the records that the upload history lacks, so reruns add nothing."""
+    with scratch_tables(spark) as keep:
+        files, cells = ux.files_and_cells(keep(ux.parse(_uploads(spark, data_dir)), "parsed"))
+        columns = keep(column_profiles(files, cells), "columns")
+        audits = materialized(upload_audits(files, cells, columns), "upload-audits")
     path = history or table_dir(spark, "upload_history", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+    records = audit_records(audits)
     existing = read_parquet_or_none(spark, path)
     if existing is not None:
         records = records.join(existing.select("result_id"), "result_id", "left_anti")
     records.write.mode("append").partitionBy("user_name").parquet(path)
-    return prof.select("upload_id", "layout", "status", "rows", "columns", "missing_cells", "duplicate_rows")
+    return audits
+
+
+def analyze_upload(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Parse, validate, profile and audit every upload, and add one record for each to the upload
+    history (partitioned by user). Returns the profile of each upload."""
+    return _audited(spark, data_dir, history).select(
+        "upload_id", "layout", "status", "rows", "columns", "missing_cells", "duplicate_rows"
+    )
+
+
+def audit_uploads(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Audit every upload as `analyze_upload` does, and return its scores and verdict."""
+    return _audited(spark, data_dir, history).select(
+        "upload_id", "status", "protected_column", "target_column", "roles_present", "rows",
+        F.col("fairness_score").cast("int").alias("fairness_score"), "verdict", "disparate_impact",
+        F.col("statistical_parity").alias("statistical_parity_gap"), "theil_index",
+        F.col("quality_score").cast("int").alias("quality_score"), "confidence_score",
+    )

@@ -1,9 +1,10 @@
 """Parsing of uploaded delimited files stored one file per row (upload_id, file_name, content).
 
-Every file is parsed on the executors: its text is split into lines and cells with built-in
-string functions, giving a long table (upload_id, row_no, ordinal, cell). Layout, header,
-status, types and profiles are then plain aggregates grouped by upload_id, so many files are
-parsed in one job and no file passes through the driver.
+Every file is parsed on the executors with built-in string functions: its text is split into
+records and those into cells. A cell in double quotes may hold separators, line breaks and doubled
+quotes. Layout, header, width and status follow from the file's own row, without a shuffle; types
+and profiles are plain aggregates over a long table (upload_id, row_no, ordinal, cell). So many
+files are parsed in one job and no file passes through the driver.
 
 Layouts, chosen by the first keyword found in the lower-cased file name:
     adult        comma, blanks after commas skipped, no header, the 15 census column names
@@ -15,6 +16,8 @@ Layouts, chosen by the first keyword found in the lower-cased file name:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +39,22 @@ PRESET_ROLES = {
     "home_credit": ("Gender", "Loan_Status"),
 }
 
-# A comma outside double quotes.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+
+
+def _cell_pattern(separator: str, blanks: str = "") -> str:
+    """One cell: quoted, up to a separator or the record's end, or else plain text with any quotes."""
+    return rf"(?:{blanks}{_QUOTED}{blanks}(?=[{separator}\n]|\z)|[^{separator}\n]*+)"
+
+
+def _split_quoted(text: Column, separator: str, blanks: str = "") -> tuple[Column, Callable[[Column], Column]]:
+    """The records of a text, and a function that splits a record into its cells."""
+    cell = _cell_pattern(separator, blanks)
+    # Each record follows a line break and each cell a separator, so that no match is empty.
+    record = F.lit(rf"\n({cell}(?:{separator}{cell})*+)")
+    records = F.regexp_extract_all(F.concat(F.lit("\n"), text), record, F.lit(1))
+    return records, lambda r: F.regexp_extract_all(F.concat(F.lit(separator), r), F.lit(f"{separator}({cell})"), F.lit(1))
 
 
 def layout_of(file_name: Column, fallback: str = "generic") -> Column:
@@ -56,73 +72,77 @@ def _has_header(layout: Column) -> Column:
     return ~layout.isin("adult", "german")
 
 
-def lines(uploads: DataFrame) -> DataFrame:
-    """(upload_id, layout, line_no, line): non-blank lines, BOM and CR removed, numbered from 0."""
-    text = F.regexp_replace(F.col("content"), "^\ufeff", "")
-    x = uploads.select("upload_id", layout_of(F.col("file_name")).alias("layout"), F.posexplode(F.split(text, "\n")).alias("_pos", "line"))
-    x = x.withColumn("line", F.regexp_replace("line", "\r$", ""))
-    return x.filter(F.regexp_replace("line", _EDGE_SPACE, "") != "").select("upload_id", "layout", F.col("_pos").alias("line_no"), "line")
-
-
-def _split(line: Column, layout: Column) -> Column:
-    return F.when(layout == "german", F.split(line, " ")).otherwise(F.split(line, _COMMA_OUTSIDE_QUOTES))
+def _trimmed(c: Column) -> Column:
+    return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-def _clean_cell(c: Column) -> Column:
-    t = F.regexp_replace(c, _EDGE_SPACE, "")
-    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    t = F.when(quoted, t.substr(F.lit(2), F.length(t) - 2)).otherwise(t)
-    return F.when(t.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(t)
+def _cell_text(c: Column) -> Column:
+    """A cell without outer blanks, and without the quotes around it."""
+    t = _trimmed(c)
+    inner = _trimmed(F.replace(t.substr(F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"')))
+    return F.when(t.startswith('"') & t.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(t)
 
 
-def parsed(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Returns (files, cells).
+def parse(uploads: DataFrame) -> DataFrame:
+    """One row per upload with layout, header names, width, number of data rows, status ('empty',
+    'unparsable' or 'ok') and `rows`, an array of (row_no, fields) of its data rows.
 
-    files: one row per upload with layout, header names, width, data rows and status
-           ('empty', 'unparsable' or 'ok').
-    cells: (upload_id, row_no, ordinal, cell) for data rows, short rows padded with nulls.
+    A leading byte-order mark is dropped, CR LF counts as a line break, and blank lines are skipped.
     """
-    ln = lines(uploads)
-    ln = ln.withColumn("_fields", _split(F.col("line"), F.col("layout")))
-    first = ln.groupBy("upload_id").agg(F.min("line_no").alias("_first"))
-    ln = ln.join(first, "upload_id")
-    is_header = _has_header(F.col("layout")) & (F.col("line_no") == F.col("_first"))
-    header = ln.filter(is_header).select(
-        "upload_id", F.transform("_fields", lambda c: F.regexp_replace(c, _EDGE_SPACE, "")).alias("_names")
-    )
-    firstline = ln.filter(F.col("line_no") == F.col("_first")).select("upload_id", F.size("_fields").alias("_first_width"))
-    data = ln.filter(~is_header)
-    per = data.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_rows"), F.max(F.size("_fields")).alias("_maxw"))
-    files = (
-        uploads.select("upload_id", "user_name", "file_name", layout_of(F.col("file_name")).alias("layout"))
-        .join(header, "upload_id", "left")
-        .join(firstline, "upload_id", "left")
-        .join(per, "upload_id", "left")
-    )
+    text = F.replace(F.regexp_replace("content", "^\ufeff", ""), F.lit("\r\n"), F.lit("\n"))
+    x = uploads.select("upload_id", "user_name", "file_name", layout_of(F.col("file_name")).alias("layout"), text.alias("_text"))
+    german, quoted = F.col("layout") == "german", F.col("_text").contains('"')
+    by_comma, comma_cells = _split_quoted(F.col("_text"), ",", "[ \\t]*+")
+    by_space, space_cells = _split_quoted(F.col("_text"), " ")
+    records = F.when(~quoted, F.split("_text", "\n")).when(german, by_space).otherwise(by_comma)
+
+    def fields(record: Column) -> Column:
+        plain = F.when(german, F.split(record, " ")).otherwise(F.split(record, ","))
+        cells = F.when(~record.contains('"'), plain).when(german, space_cells(record)).otherwise(comma_cells(record))
+        return F.transform(cells, _cell_text)
+
+    numbered = F.transform(records, lambda r, i: F.struct(i.alias("row_no"), r.alias("record")))
+    x = x.withColumn("_records", F.filter(numbered, lambda r: _trimmed(r["record"]) != ""))
+    x = x.withColumn("_lines", F.transform("_records", lambda r: F.struct(r["row_no"], fields(r["record"]).alias("fields"))))
+    header = _has_header(F.col("layout"))
+    first = F.get("_lines", F.lit(0))["fields"]
     names = (
         F.when(F.col("layout") == "adult", F.array(*[F.lit(c) for c in ADULT_COLUMNS]))
-        .when(F.col("layout") == "german", F.array(*[F.lit(c) for c in GERMAN_COLUMNS]))
-        .otherwise(F.col("_names"))
+        .when(german, F.array(*[F.lit(c) for c in GERMAN_COLUMNS]))
+        .otherwise(first)
     )
-    width = F.when(_has_header(F.col("layout")), F.size("_names")).otherwise(F.col("_first_width"))
-    files = files.withColumn("names", names).withColumn("width", width)
-    rows = F.coalesce(F.col("_rows"), F.lit(0))
-    status = (
-        F.when(rows == 0, F.lit("empty"))
-        .when(F.col("_maxw") > F.col("width"), F.lit("unparsable"))
-        .otherwise(F.lit("ok"))
+    rows = F.when(header, F.filter("_lines", lambda _, i: i > 0)).otherwise(F.col("_lines"))
+    x = x.select(
+        "upload_id", "user_name", "file_name", "layout", names.alias("names"), F.size(first).alias("width"),
+        F.coalesce(rows, F.array().cast("array<struct<row_no:int,fields:array<string>>>")).alias("rows"),
     )
-    files = files.withColumn("data_rows", rows.cast("bigint")).withColumn("status", status).select(
-        "upload_id", "user_name", "file_name", "layout", "names", "width", "data_rows", "status"
-    )
-    ok = files.filter(F.col("status") == "ok").select("upload_id", "width")
-    padded = data.join(ok, "upload_id").select(
-        "upload_id",
-        F.col("line_no").alias("row_no"),
-        F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda i: _clean_cell(F.get(F.col("_fields"), i))).alias("_cells"),
+    widest = F.array_max(F.transform("rows", lambda r: F.size(r["fields"])))
+    status = (
+        F.when(F.size("rows") == 0, F.lit("empty")).when(widest > F.col("width"), F.lit("unparsable")).otherwise(F.lit("ok"))
     )
-    cells = padded.select("upload_id", "row_no", F.posexplode("_cells").alias("ordinal", "cell"))
-    return files, cells
+    return x.withColumn("data_rows", F.size("rows").cast("bigint")).withColumn("status", status)
+
+
+def files_and_cells(parsed_uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Splits the result of `parse`, best stored first, in two tables.
+
+    files: one row per upload with everything but its rows.
+    cells: (upload_id, row_no, ordinal, cell) for the data rows of 'ok' files; short rows are padded
+           with nulls, and null tokens are null.
+    """
+
+    def cell(fields: Column, i: Column) -> Column:
+        c = F.get(fields, i)
+        return F.when(~c.isin(*NULL_TOKENS), c)
+
+    rows = parsed_uploads.filter(F.col("status") == "ok").select("upload_id", "width", F.inline("rows"))
+    padded = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda i: cell(F.col("fields"), i))
+    return parsed_uploads.drop("rows"), rows.select("upload_id", "row_no", F.posexplode(padded).alias("ordinal", "cell"))
+
+
+def parsed(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tables of `files_and_cells` straight from the uploads."""
+    return files_and_cells(parse(uploads))
 
 
 _BIGINT_RE = r"^[+-]?[0-9]+$"
@@ -152,6 +172,23 @@ def column_types(files: DataFrame, cells: DataFrame) -> DataFrame:
     return x.select("upload_id", F.col("ordinal").cast("int"), F.get(F.col("names"), F.col("ordinal")).alias("column_name"), "non_null", t.alias("inferred_type"))
 
 
+def value_counts(types: DataFrame, cells: DataFrame) -> DataFrame:
+    """Rows per distinct value of each column, compared as typed, so that 1 and 1.0 are one value of a
+    double column: (upload_id, ordinal, inferred_type, whole, number, text, rows).
+
+    `number` is the value of numeric and boolean columns, `whole` the exact one of bigint columns and
+    `text` that of string columns; all three are null for null cells.
+    """
+    kind, c = F.col("inferred_type"), F.col("cell")
+    typed = cells.join(types.select("upload_id", "ordinal", "inferred_type"), ["upload_id", "ordinal"]).select(
+        "upload_id", "ordinal", "inferred_type",
+        F.when(kind == "bigint", c.try_cast("bigint")).alias("whole"),
+        F.when(kind == "boolean", (F.lower(c) == "true").cast("double")).when(kind != "string", c.try_cast("double")).alias("number"),
+        F.when(kind == "string", c).alias("text"),
+    )
+    return typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def preset_roles(files: DataFrame) -> DataFrame:
     """Per upload: preset layout ('unknown' without a keyword), default roles and whether both
     role columns are among the parsed header names of an 'ok' file."""
