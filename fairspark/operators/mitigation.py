@@ -3,8 +3,8 @@
 
 Reweighing needs only the (group, label) count table. The remover needs exact ranks within
 each (feature, group); a plain window partitioned by group would put half the table in one
-task with two groups, so ranks come from value buckets (approximate-quantile boundaries)
-plus cumulative bucket counts, and the group quantile functions are built and interpolated
+task with two groups, so ranks come from ranges of equal size plus the counts of lower
+ranges, and the group quantile functions are built and interpolated
 with equi-joins on integer positions.
 """
 
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from fairspark.functions import col, r4, ratio
 from fairspark.operators.fairness import DI_PASS, GROUP
+from fairspark.sources.workspace import materialized
 
 REPAIR_LEVEL = 0.8
-RANK_BUCKETS = 64
 
 
 def reweigh(df: DataFrame, label: str = "y") -> DataFrame:
@@ -62,55 +62,44 @@ def reweighing_effect(weighted: DataFrame, label: str = "y") -> DataFrame:
     )
 
 
-KEY_BUCKET_BITS = 11
-
-
-def within_group_ranks(long: DataFrame, keys: Sequence[str], value: str, tiebreak: str, buckets: int = RANK_BUCKETS) -> DataFrame:
+def within_group_ranks(long: DataFrame, keys: Sequence[str], value: str, tiebreak: str) -> DataFrame:
     """Adds `_k`, the exact 0-based rank of each row within `keys` by (value, tiebreak).
 
-    rank = rows of the same keys with a smaller value (from value counts, where a value held by
-    many rows is one row) + rows with the same value in lower tiebreak ranges + the row number
-    inside its (value, tiebreak range). Tiebreak ranges are the top bits of an integral
-    tiebreak, so a value shared by a third of the table is still spread over many tasks.
+    Spark deals the rows into ranges of (keys, value, tiebreak) of about equal size, so neither a large
+    group nor a value shared by a third of the table lands in one task. A rank is the number of rows of
+    the same keys in lower ranges plus the row's number within its range. The ranges and the ranks are
+    written once, as later steps read them several times.
     """
-    from fairspark.operators.quantiles import cumulative_ranks
-
-    v = F.col(value)
-    tb = F.col(tiebreak)
-    integral = long.schema[tiebreak].dataType.typeName() in ("long", "integer", "short", "byte")
-    kb = F.shiftright(tb.cast("long"), 64 - KEY_BUCKET_BITS) if integral else F.lit(0)
-    x = long.withColumn("_kb", kb)
-    # Rows per (keys, value, tiebreak range): bounded by distinct values x 2^bits.
-    kc = x.groupBy(*keys, v.alias("_v"), "_kb").agg(F.count(F.lit(1)).alias("_kc"))
-    # Rows below each distinct value, exactly, from bucketed cumulative counts of the values.
-    vc = kc.groupBy(*keys, "_v").agg(F.sum("_kc").alias("_c"))
-    below = cumulative_ranks(vc, keys, buckets).select(*keys, "_v", (F.col("_end") - F.col("_c")).alias("_below"))
-    wk = Window.partitionBy(*keys, "_v").orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1)
-    kc = kc.join(below, [*keys, "_v"]).withColumn(
-        "_start", F.col("_below") + F.coalesce(F.sum("_kc").over(wk), F.lit(0))
-    ).select(*keys, F.col("_v").alias(value), "_kb", "_start")
-    wr = Window.partitionBy(*keys, value, "_kb").orderBy(tiebreak)
-    x = x.join(kc, [*keys, value, "_kb"]).withColumn("_r", F.row_number().over(wr))
-    return x.withColumn("_k", F.col("_start") + F.col("_r") - 1).drop("_kb", "_r", "_start")
-
-
-def repair_features(df: DataFrame, columns: Sequence[str], key: str, level: float = REPAIR_LEVEL,
-                    buckets: int = RANK_BUCKETS) -> DataFrame:
-    """Disparate impact remover: each numeric column moved toward the median across groups of the
+    n = int(long.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = long.repartitionByRange(n, *keys, value, tiebreak).withColumn("_range", F.spark_partition_id())
+    dealt = materialized(dealt, "ranges")
+    # One row per range and group that it touches.
+    counts = dealt.groupBy("_range", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    lower = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_range", *keys, F.coalesce(F.sum("_c").over(lower), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_range", *keys).orderBy(value, tiebreak))
+    ranked = dealt.withColumn("_r", within).join(F.broadcast(starts), ["_range", *keys])
+    return materialized(ranked.select(*long.columns, (F.col("_start") + F.col("_r") - 1).alias("_k")), "ranks")
+
+
+def group_values(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """The non-null values of numeric columns in rows with a group: (key, group, `_f` column, `_x` value)."""
+    kv = F.explode(F.array(*[F.struct(F.lit(c).alias("_f"), col(c).cast("double").alias("_x")) for c in columns]))
+    long = df.filter(F.col(GROUP).isNotNull()).select(key, GROUP, kv.alias("_kv")).select(key, GROUP, "_kv._f", "_kv._x")
+    return long.filter(F.col("_x").isNotNull() & ~F.isnan("_x"))
+
+
+def repaired_values(values: DataFrame, key: str, level: float = REPAIR_LEVEL) -> DataFrame:
+    """Disparate impact remover: each column's values moved toward the median across groups of the
     group quantile functions, keeping rank within each group.
 
     For a column, group g has n_g sorted non-null values (ties by `key`), rank k from 0, and
     L = max n_g. Q_g(j) is the group's values interpolated at j(n_g-1)/(L-1); M(j) is the median
     of Q_g(j) over groups; a value x of rank k gets m = M interpolated at (L-1)k/max(n_g-1, 1) and
-    becomes (1-level)x + level*m, truncated toward zero for integer columns. Null values, rows
-    without a group and columns with fewer than two non-empty groups are unchanged.
-    Returns `key` and the columns, with their original types.
+    becomes (1-level)x + level*m, as `_rep`. Takes and returns the rows of `group_values`; columns with
+    fewer than two non-empty groups are left out.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    kv = F.explode(F.array(*[F.struct(F.lit(c).alias("_f"), col(c).cast("double").alias("_x")) for c in columns]))
-    long = df.filter(F.col(GROUP).isNotNull()).select(key, GROUP, kv.alias("_kv")).select(key, GROUP, "_kv._f", "_kv._x")
-    long = long.filter(F.col("_x").isNotNull() & ~F.isnan("_x"))
-    ranked = within_group_ranks(long, ["_f", GROUP], "_x", key, buckets)
+    ranked = within_group_ranks(values, ["_f", GROUP], "_x", key)
 
     sizes = ranked.groupBy("_f", GROUP).agg(F.count(F.lit(1)).alias("_ng"))
     per_f = sizes.groupBy("_f").agg(F.max("_ng").alias("_L"), F.count(F.lit(1)).alias("_groups")).filter(F.col("_groups") >= 2)
@@ -140,8 +129,15 @@ def repair_features(df: DataFrame, columns: Sequence[str], key: str, level: floa
     t = t.join(mlo, ["_f", "_tlo"]).join(mhi, ["_f", "_thi"])
     m = F.col("_mlo") + (F.col("_mhi") - F.col("_mlo")) * (F.col("_tp") - F.col("_tlo"))
     lam = F.lit(float(level))
-    t = t.withColumn("_rep", (F.lit(1.0) - lam) * F.col("_x") + lam * m)
+    return t.select(*values.columns, ((F.lit(1.0) - lam) * F.col("_x") + lam * m).alias("_rep"))
 
+
+def repair_features(df: DataFrame, columns: Sequence[str], key: str, level: float = REPAIR_LEVEL) -> DataFrame:
+    """`key` and the numeric columns with their values repaired by `repaired_values`, in their original
+    types; integer columns are truncated toward zero. Null values, rows without a group and columns with
+    fewer than two non-empty groups are unchanged."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    t = repaired_values(group_values(df, columns, key), key, level)
     wide = t.groupBy(key).pivot("_f", list(columns)).agg(F.first("_rep"))
     out = df.select(key, *columns).join(wide.select(key, *[F.col(c).alias(f"_r_{c}") for c in columns]), key, "left")
     sel = [F.col(key)]
@@ -153,6 +149,23 @@ def repair_features(df: DataFrame, columns: Sequence[str], key: str, level: floa
     return out.select(*sel)
 
 
+def repair_effect(df: DataFrame, columns: Sequence[str], key: str, level: float = REPAIR_LEVEL) -> DataFrame:
+    """Per numeric column and group: the number of values and their mean before and after repair
+    (unrounded, before integer columns are truncated); per column, how far the groups' means lie apart
+    before and after. A column with a single group stays as it is."""
+    by = ["_f", GROUP]
+    values = group_values(df, columns, key)
+    before = values.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("mean_before"))
+    after = repaired_values(values, key, level).groupBy(*by).agg(F.avg("_rep").alias("_after"))
+    x = before.join(after, by, "left").withColumn("mean_after", F.coalesce("_after", "mean_before"))
+    # One row per column and group.
+    w = Window.partitionBy("_f")
+    return x.select(
+        F.col("_f").alias("feature"), GROUP, "n", "mean_before", "mean_after",
+        *[(F.max(f"mean_{t}").over(w) - F.min(f"mean_{t}").over(w)).alias(f"gap_{t}") for t in ("before", "after")],
+    )
+
+
 def label_di(df: DataFrame, label: str = "y") -> DataFrame:
     """r4 of min/max unrounded group label rates (0 when the max is 0); one row."""
     g = df.filter(F.col(GROUP).isNotNull()).groupBy(GROUP).agg(ratio(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)), F.count(label)).alias("_r"))

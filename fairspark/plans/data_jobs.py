@@ -98,6 +98,11 @@ def repair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return mx.repair_features(labelled_applications(spark, data_dir), LOAN_NUMERIC, "application_id")
 
 
+def repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What feature repair does to the mean of each numeric feature in every gender group."""
+    return mx.repair_effect(labelled_applications(spark, data_dir), LOAN_NUMERIC, "application_id")
+
+
 def recommend_data_mitigation(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = labelled_applications(spark, data_dir)
     return mx.recommend_data_mitigation(mx.reweighing_effect(mx.reweigh(apps)), apps)

@@ -4,12 +4,17 @@ train-and-audit request."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairspark.functions import r4
 from fairspark.operators import mitigation as mx
 from fairspark.operators import models as mo
+from fairspark.operators import thresholds as tx
+from fairspark.operators.fairness import DI_PASS
+from fairspark.plans.data_jobs import LOAN_NUMERIC
 from fairspark.sources.tables import APPLICATIONS, current_applications, read_table, with_roles
 from fairspark.sources.workspace import materialized, run_dir
 
@@ -89,12 +94,43 @@ def train_reweighed(spark: SparkSession, data_dir: str, model_type: str = "logis
     scaled = materialized(scaled.join(weights, KEY, "left"), "training-rows")
     model = mo.fit(scaled, model_type, weight_col="sample_weight")
     scored = mo.score(model, scaled)
-    m = mo.split_metrics(scored)
-    rates = scored.filter(F.col("group_value").isNotNull()).groupBy("split", "group_value").agg(F.avg("decision").alias("_r"))
-    di = rates.groupBy("split").agg(F.min("_r").alias("_mn"), F.max("_r").alias("_mx")).select(
-        "split", F.when(F.col("_mx") == 0, F.lit(0.0)).otherwise(r4(F.col("_mn") / F.col("_mx"))).alias("decision_di")
+    return mo.split_metrics(scored).join(mo.decision_impact(scored), "split", "left")
+
+
+def compare_mitigation_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which way of making an approval model fair costs least accuracy?
+
+    Fits the logistic model plain, with reweighing weights, and on repaired features; corrects the plain
+    model's decisions with group thresholds and with the reject option, both tuned on all labelled rows.
+    Reports accuracy and the disparate impact of the decisions for each route, on training and test rows.
+    """
+    cur = _stored_current(spark, data_dir)
+    scaled, _, dictionary, names = _scaled(spark, data_dir, cur)
+    weights = mx.reweigh(cur).select(KEY, "sample_weight")
+    plain = materialized(scaled.join(weights, KEY), "training-rows")
+
+    repaired = mx.repair_features(cur, LOAN_NUMERIC, KEY)
+    changed = cur.drop(*LOAN_NUMERIC).join(repaired, KEY).select(cur.columns)
+    rows, _ = mo.prepare_features(changed, names, KEY, dictionary, keep=["y", "group_value"])
+    rows = mo.stratified_split(materialized(rows.filter(F.col("y").isNotNull()), "repaired-rows"), KEY)
+    fair = materialized(mo.apply_scaler(rows, mo.fit_scaler(rows, names)), "training-rows")
+
+    columns = [KEY, "y", "group_value", "split", "probability", "decision"]
+    baseline = materialized(mo.score(mo.fit(plain), plain).select(columns), "scored-rows")
+    scores = baseline.drop("decision").withColumn("score", F.col("probability"))
+    routes = {
+        "baseline": baseline,
+        "reweighed": mo.score(mo.fit(plain, weight_col="sample_weight"), plain),
+        "repaired": mo.score(mo.fit(fair), fair),
+        "thresholds": tx.apply_thresholds(scores, tx.optimize_thresholds(scores, by=()), by=()),
+        "reject_option": tx.reject_option(scores, by=()),
+    }
+    decided = [x.select(F.lit(name).alias("route"), *columns) for name, x in routes.items()]
+    scored = materialized(reduce(DataFrame.unionByName, decided), "decided-rows")
+    by = ["route", "split"]
+    return mo.split_metrics(scored, by).join(mo.decision_impact(scored, by), by, "left").select(
+        *by, "rows", "accuracy", "f1", "auc", "decision_di", (F.col("decision_di") >= DI_PASS).alias("compliant")
     )
-    return m.join(di, "split", "left")
 
 
 def score_table(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) -> DataFrame:

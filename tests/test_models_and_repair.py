@@ -105,7 +105,52 @@ def test_within_group_ranks_match_a_plain_sort_with_hot_ties(spark):
     rows = [(rnd.getrandbits(62) - (1 << 61), rnd.choice("ab"), "x", 1.0 if rnd.random() < 0.8 else float(rnd.randint(0, 9)))
             for _ in range(2000)]
     df = spark.createDataFrame(rows, "k long, group_value string, _f string, _x double")
-    got = {r.k: r._k for r in mx.within_group_ranks(df, ["_f", "group_value"], "_x", "k", buckets=4).collect()}
+    got = {r.k: r._k for r in mx.within_group_ranks(df, ["_f", "group_value"], "_x", "k").collect()}
     for g in "ab":
         ordered = sorted((x, k) for k, gg, _, x in rows if gg == g)
         assert [got[k] for _, k in ordered] == list(range(len(ordered)))
+
+
+def test_ranks_of_equal_values_follow_keys_of_any_type(spark):
+    # Made-up rows: one value holds all but a few rows; keys are short texts.
+    rows = [(f"id-{i}", "a", "x", 5.0 if i % 50 else float(i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, group_value string, _f string, _x double").repartition(4)
+    ranks = mx.within_group_ranks(df, ["_f", "group_value"], "_x", "k")
+    ordered = sorted((x, k) for k, _, _, x in rows)
+    assert [r.k for r in ranks.orderBy("_k").collect()] == [k for _, k in ordered]
+
+
+def test_repair_effect_equals_group_means_of_repaired_values(spark):
+    df = _repair_input(spark).withColumn("x", F.col("x").cast("double"))
+    columns = ["x", "z"]
+    repaired = mx.repair_features(df, columns, "k").join(df.select("k", "group_value"), "k")
+    got = {(r.feature, r.group_value): r for r in mx.repair_effect(df, columns, "k").collect()}
+    for c in columns:
+        for source, part in ((df, "before"), (repaired, "after")):
+            groups = source.filter("group_value is not null").groupBy("group_value").agg(F.avg(c).alias("m"), F.count(c).alias("n"))
+            means = {r.group_value: r for r in groups.collect()}
+            gap = max(r.m for r in means.values()) - min(r.m for r in means.values())
+            for g, r in means.items():
+                assert got[(c, g)][f"mean_{part}"] == pytest.approx(r.m) and got[(c, g)].n == r.n
+                assert got[(c, g)][f"gap_{part}"] == pytest.approx(gap)
+
+
+def test_repair_effect_leaves_single_groups_and_level_zero_alone(spark):
+    df = _repair_input(spark)
+    for rows, level in ((df.filter("group_value = 'a'"), 0.8), (df, 0.0)):
+        for r in mx.repair_effect(rows, ["x", "z"], "k", level).collect():
+            assert r.mean_after == pytest.approx(r.mean_before) and r.gap_after == pytest.approx(r.gap_before)
+
+
+def test_mitigation_routes_share_rows_and_scores(spark, sf001):
+    got = {(r.route, r.split): r for r in model_jobs.compare_mitigation_routes(spark, sf001).collect()}
+    routes = ["baseline", "reweighed", "repaired", "thresholds", "reject_option"]
+    assert set(got) == {(r, s) for r in routes for s in ("train", "test")}
+    split = {r["split"]: r["count"] for r in model_jobs.stratified_split(spark, sf001).groupBy("split").count().collect()}
+    plain = {r.split: r for r in model_jobs.train_logistic(spark, sf001).collect()}
+    for (route, part), r in got.items():
+        assert r.rows == split[part] and 0 <= r.decision_di <= 1 and r.compliant == (r.decision_di >= 0.8)
+        if route == "baseline":
+            assert (r.accuracy, r.f1, r.auc) == pytest.approx((plain[part].accuracy, plain[part].f1, plain[part].auc), abs=2e-3)
+        if route in ("thresholds", "reject_option"):
+            assert r.auc == got[("baseline", part)].auc
