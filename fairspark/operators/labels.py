@@ -97,19 +97,20 @@ def trim_strings(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def dense_codes(values: DataFrame, key: str = "column_name", value: str = "value", prefix_chars: int = 3) -> DataFrame:
-    """0-based codes of distinct string `value`s per `key`, in code-point order.
+def dense_codes(values: DataFrame, key: str | Sequence[str] = "column_name", value: str = "value", prefix_chars: int = 3) -> DataFrame:
+    """0-based codes of distinct string `value`s per key column or columns, in code-point order.
 
     Values are first bucketed by their leading characters (an order-preserving key), so the
     ranking window runs per (key, prefix) and the prefix offsets come from a small cumulative
     table; no single task ranks a whole high-cardinality column.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     v = values.withColumn("_p", F.substring(F.col(value), 1, prefix_chars))
-    per_p = v.groupBy(key, "_p").agg(F.count(F.lit(1)).alias("_pc"))
-    wk = Window.partitionBy(key).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    per_p = v.groupBy(*keys, "_p").agg(F.count(F.lit(1)).alias("_pc"))
+    wk = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     per_p = per_p.withColumn("_start", F.coalesce(F.sum("_pc").over(wk), F.lit(0)))
-    wr = Window.partitionBy(key, "_p").orderBy(value)
-    ranked = v.withColumn("_r", F.row_number().over(wr)).join(per_p.select(key, "_p", "_start"), [key, "_p"])
+    wr = Window.partitionBy(*keys, "_p").orderBy(value)
+    ranked = v.withColumn("_r", F.row_number().over(wr)).join(per_p.select(*keys, "_p", "_start"), [*keys, "_p"])
     return ranked.withColumn("code", (F.col("_start") + F.col("_r") - 1).cast("int")).drop("_p", "_r", "_start")
 
 

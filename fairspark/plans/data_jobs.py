@@ -13,6 +13,7 @@ from fairspark.operators import labels as lx
 from fairspark.operators import mitigation as mx
 from fairspark.operators import proxies as xx
 from fairspark.sources.tables import APPLICATIONS, current_applications, labelled_applications, read_table
+from fairspark.sources.workspace import materialized
 
 LOAN_NUMERIC = ["age", "applicant_income", "coapplicant_income", "loan_amount", "loan_amount_term", "credit_history"]
 LOAN_PROTECTED = ["gender", "ethnicity"]
@@ -79,6 +80,24 @@ def proxy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return xx.detect_proxies(cur, LOAN_PROTECTED, LOAN_NUMERIC, _loan_strings(cur))["report"]
 
 
+def proxy_report_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged proxy report of every branch, each as if the branch's current applications were the
+    whole table. `local_only` marks proxies that the report on all applications does not show."""
+    cur = materialized(_loan_proxy_input(spark, data_dir), "current-applications")
+    strings = _loan_strings(cur)
+    sliced = cur.withColumn("_branch", F.col("branch_code"))
+    report = xx.detect_proxies(sliced, LOAN_PROTECTED, LOAN_NUMERIC, strings, by=["_branch"])["report"]
+    everywhere = xx.detect_proxies(cur, LOAN_PROTECTED, LOAN_NUMERIC, strings)["report"]
+    everywhere = everywhere.select("protected_column", "feature", F.lit(False).alias("_local"))
+    sizes = cur.groupBy("branch_code").agg(F.count(F.lit(1)).alias("rows"))
+    regions = read_table(spark, data_dir, "branches").select("branch_code", "region")
+    x = report.withColumnRenamed("_branch", "branch_code").join(sizes, "branch_code").join(regions, "branch_code", "left")
+    return x.join(everywhere, ["protected_column", "feature"], "left").select(
+        "branch_code", "region", "protected_column", "feature", "rows", "method", "score", "risk", "advice", "high_risk",
+        F.coalesce("_local", F.lit(True)).alias("local_only"),
+    )
+
+
 def census_proxy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     census = read_table(spark, data_dir, "census_records")
     strings = [f.name for f in census.schema.fields if f.dataType.simpleString() == "string" and f.name not in CENSUS_PROTECTED]
