@@ -107,14 +107,27 @@ def fuzzy_matches(text: str, notices: tuple[Notice, ...]) -> list[tuple[int, int
                 spans.append([low, high])
     out = []
     for i, spans in windows.items():
-        end = 0
-        for low, high in spans:
-            for match in patterns[i].finditer(text, max(low, end), high):
-                end = match.end()
-                out.append((match.start(), end, i, sum(match.fuzzy_counts)))
+        # The best match of a window comes first; others may stand before and behind it.
+        while spans:
+            low, high = spans.pop()
+            match = patterns[i].search(text, low, high)
+            if match:
+                start, end = match.span()
+                out.append((start, end, i, sum(match.fuzzy_counts)))
+                spans += [[low, start], [end, high]]
     return sorted(out)
 
 
+def word_numbers(text: str, places: list[int]) -> list[int]:
+    """The number of the word at each of some ascending character positions of a normalised text."""
+    numbers, number, last = [], -1, 0
+    for place in places:
+        number += text.count(" ", last, place)
+        last = place
+        numbers.append(number)
+    return numbers
+
+
 def exact_places(text: str, phrases: dict[str, str]) -> list[tuple[int, str, int]]:
     """(character position, label, number of words) wherever a phrase's words stand consecutively."""
     out = []
@@ -151,26 +164,31 @@ def find_licenses(
                 for raw in part.column("text").to_pylist():
                     text = normalised(raw)
                     sizes.append(max(0, text.count(" ") - 1))
+                    phrase_places, notice_places = exact_places(text, phrases), fuzzy_matches(text, notices)
                     exact.append(
                         [
                             {
                                 "label": label,
-                                "first_word": text.count(" ", 0, at) - 1,
+                                "first_word": word,
                                 "n_words": n,
                                 "edits": 0,
                             }
-                            for at, label, n in exact_places(text, phrases)
+                            for word, (_, label, n) in zip(
+                                word_numbers(text, [x[0] for x in phrase_places]), phrase_places, strict=True
+                            )
                         ]
                     )
                     fuzzy.append(
                         [
                             {
                                 "label": notices[i].label,
-                                "first_word": text.count(" ", 0, start) - 1,
+                                "first_word": word,
                                 "n_words": text.count(" ", start, end) + 1,
                                 "edits": edits,
                             }
-                            for start, end, i, edits in fuzzy_matches(text, notices)
+                            for word, (start, end, i, edits) in zip(
+                                word_numbers(text, [x[0] for x in notice_places]), notice_places, strict=True
+                            )
                         ]
                     )
                 yield pa.RecordBatch.from_arrays(

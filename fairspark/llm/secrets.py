@@ -1,8 +1,8 @@
 """Secret scans with a trigram index.
 
-Each rule is a regular expression. From the literals that any match must contain, a rule
-derives a Boolean trigram query: a choice of literals, each an AND of its trigrams. Every
-block of texts gets an inverted index from the trigrams that occur in some query to the texts
+Each rule is a regular expression. Its parsed form gives the texts that any match must contain,
+and these a Boolean trigram query: every choice of texts must be met by one of them, of which all
+trigrams must occur. Every block of texts gets an inverted index from the trigrams that occur in some query to the texts
 that hold them; postings are intersected, and only candidate texts are searched with the
 rule's expression. A rule without a mandatory trigram is run over every text.
 """
@@ -10,9 +10,10 @@ rule's expression. A rule without a mandatory trigram is run over every text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from re import _parser
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +24,96 @@ from fairspark.llm.tables import documents_table, map_batches
 from fairspark.llm.textbatch import TextBatch, text_slices
 
 
+#: Most texts that are told apart for one place of an expression.
+MAX_CHOICES = 64
+
+_REPEATS = (_parser.MAX_REPEAT, _parser.MIN_REPEAT, _parser.POSSESSIVE_REPEAT)
+_NO_WIDTH = (_parser.AT, _parser.ASSERT, _parser.ASSERT_NOT)
+
+
+def _joined(heads: set[str], tails: set[str] | None) -> set[str] | None:
+    """All heads followed by all tails, or None if unknown or too many."""
+    if tails is None or len(heads) * len(tails) > MAX_CHOICES:
+        return None
+    return {a + b for a in heads for b in tails}
+
+
+def _texts_of(items: Iterable[tuple]) -> set[str] | None:
+    """All texts, in lower case, that a part of a parsed expression matches, or None if too many."""
+    texts: set[str] | None = {""}
+    for item in items:
+        texts = _joined(texts, _texts_of_item(*item))
+        if texts is None:
+            return None
+    return texts
+
+
+def _texts_of_item(kind, value) -> set[str] | None:
+    if kind in _NO_WIDTH:
+        return {""}
+    if kind is _parser.LITERAL:
+        return {chr(value).lower() if value < 128 else chr(value)}
+    if kind is _parser.IN:
+        single = all(k is _parser.LITERAL for k, _ in value)
+        return set().union(*(_texts_of([x]) for x in value)) if single else None
+    if kind is _parser.BRANCH:
+        branches = [_texts_of(x) for x in value[1]]
+        return None if None in branches else set().union(*branches)
+    if kind is _parser.SUBPATTERN:
+        return _texts_of(value[-1])
+    if kind in _REPEATS and value[1] == 1:
+        once = _texts_of(value[2])
+        return once if once is None or value[0] else once | {""}
+    return None
+
+
+def required_texts(pattern: str) -> list[list[str]]:
+    """Choices of texts in lower case; any match of the expression holds one text of every choice.
+
+    Only texts with a trigram count. Parts that match too many texts separate the choices.
+    """
+    choices: list[list[str]] = []
+    run = {""}
+
+    def end_run(start: set[str]) -> None:
+        nonlocal run
+        # A text that holds another one of the choice adds nothing to it.
+        shortest = sorted(x for x in run if not any(y in x for y in run if y != x))
+        if all(len(x.encode()) >= 3 for x in shortest) and shortest not in choices:
+            choices.append(shortest)
+        run = start
+
+    def walk(items: Iterable[tuple]) -> None:
+        nonlocal run
+        for kind, value in items:
+            texts = _texts_of_item(kind, value)
+            longer = _joined(run, texts)
+            if longer is not None:
+                run = longer
+            elif texts is not None:
+                end_run(texts)
+            elif kind is _parser.SUBPATTERN:
+                walk(value[-1])
+            elif kind in _REPEATS and value[0]:
+                walk(value[2])
+                end_run({""})
+            else:
+                end_run({""})
+
+    walk(_parser.parse(pattern, re.ASCII))
+    end_run({""})
+    return choices
+
+
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret.
 
-    literals: strings of which every match holds at least one, in lower case; none if no such
-    string of three or more characters exists. A match counts if the given group has at least
-    min_length characters.
+    A match counts if the given group has at least min_length characters.
     """
 
     kind: str
     pattern: str
-    literals: tuple[str, ...] = ()
     group: int = 0
     min_length: int = 1
 
@@ -42,9 +121,10 @@ class Rule:
     def regex(self) -> re.Pattern:
         return re.compile(self.pattern, re.ASCII)
 
-    def trigram_query(self) -> list[frozenset[int]]:
-        """Any of the sets must be present in whole; an empty list stands for every text."""
-        return [frozenset(_trigrams(x)) for x in self.literals]
+    @cached_property
+    def trigram_query(self) -> list[list[frozenset[int]]]:
+        """Of each choice, one set of trigrams must be present in whole; no choices stand for every text."""
+        return [[frozenset(_trigrams(x)) for x in choice] for choice in required_texts(self.pattern)]
 
     def find(self, text: str) -> Iterator[tuple[int, int]]:
         for match in self.regex.finditer(text):
@@ -55,19 +135,18 @@ class Rule:
 ASSIGNMENT = Rule(
     "assign",
     r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
-    ("password", "passwd", "secret", "token", "api_key", "apikey"),
     group=2,
     min_length=6,
 )
-ACCESS_KEY = Rule("access", r"AKIA[A-Z0-9]+", ("akia",), min_length=20)
+ACCESS_KEY = Rule("access", r"AKIA[A-Z0-9]+", min_length=20)
 HEX_KEY = Rule("hex", r"[0-9a-f]{24,}")
 BASE_RULES = (ASSIGNMENT, ACCESS_KEY, HEX_KEY)
 #: Further well-known key formats.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", ("-----begin ",)),
-    Rule("repository_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
-    Rule("chat_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", ("xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-")),
-    Rule("web_token", r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", (".eyj",)),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("repository_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("chat_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("web_token", r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 RULES = BASE_RULES + MORE_RULES
 
@@ -83,7 +162,7 @@ def _trigrams(literal: str) -> list[int]:
 @lru_cache(maxsize=4)
 def _numbered(rules: tuple[Rule, ...]) -> tuple[np.ndarray, dict[int, int]]:
     """Number of each trigram that a query uses, from 1, and the same as a dense table."""
-    used = sorted({t for rule in rules for part in rule.trigram_query() for t in part})
+    used = sorted({t for rule in rules for choice in rule.trigram_query for part in choice for t in part})
     table = np.zeros(1 << 24, dtype=np.uint8 if len(used) < 256 else np.uint16)
     table[used] = np.arange(1, len(used) + 1)
     return table, {t: i for i, t in enumerate(used, 1)}
@@ -103,12 +182,12 @@ def candidates(texts: TextBatch, rules: tuple[Rule, ...]) -> dict[str, np.ndarra
     postings = {t: text[cuts[i] : cuts[i + 1]] for t, i in numbers.items()}
     out = {}
     for rule in rules:
-        query = rule.trigram_query()
-        matching = np.zeros(len(texts), dtype=bool) if query else np.ones(len(texts), dtype=bool)
-        for part in query:
-            matching |= np.bincount(
-                np.concatenate([postings[t] for t in part]), minlength=len(texts)
-            ) == len(part)
+        matching = np.ones(len(texts), dtype=bool)
+        for choice in rule.trigram_query:
+            met = np.zeros(len(texts), dtype=bool)
+            for part in choice:
+                met |= np.bincount(np.concatenate([postings[t] for t in part]), minlength=len(texts)) == len(part)
+            matching &= met
         out[rule.kind] = np.flatnonzero(matching)
     return out
 
