@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from fairspark.functions import col, r2, r3, round_int
 from fairspark.operators.quantiles import exact_quantiles
+from fairspark.sources.workspace import materialized
 
 # Name keywords of protected attributes, in matching order (substring match on the lower-cased name).
 PROTECTED_KEYWORDS = [
@@ -321,10 +322,11 @@ def profile_dataset(df: DataFrame) -> dict[str, DataFrame]:
 def group_distribution(df: DataFrame, value: str, group: str = "group_value") -> DataFrame:
     """Box-plot numbers per group: exact quartiles, 1.5 IQR fences, whiskers and outlier count."""
     q = exact_quantiles(df.filter(F.col(group).isNotNull()), [group], value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    # One row per group, written first: Spark then knows its size and broadcasts it while it is small.
+    q = materialized(q, "quartiles")
     iqr = F.col("q3") - F.col("q1")
     fences = q.withColumn("_lo", F.col("q1") - F.lit(1.5) * iqr).withColumn("_hi", F.col("q3") + F.lit(1.5) * iqr)
     v = col(value).cast("double")
-    # fences are one row per group; the row-level side is scanned once more for whiskers.
     x = df.filter(F.col(group).isNotNull() & v.isNotNull()).select(group, v.alias("_x")).join(fences.select(group, "_lo", "_hi"), group)
     inside = (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
     w = x.groupBy(group).agg(
