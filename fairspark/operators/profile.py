@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,10 +32,10 @@ TARGET_KEYWORDS = [
 
 IMBALANCE_PCT = 70.0
 
-_FIXED_WIDTH = {"bigint": 8, "double": 8, "timestamp": 8, "int": 4, "date": 4, "float": 4, "boolean": 1, "smallint": 2, "tinyint": 1}
+FIXED_WIDTH = {"bigint": 8, "double": 8, "timestamp": 8, "int": 4, "date": 4, "float": 4, "boolean": 1, "smallint": 2, "tinyint": 1}
 
 
-def _is_numeric(dt: T.DataType) -> bool:
+def is_numeric(dt: T.DataType) -> bool:
     return isinstance(dt, T.NumericType)
 
 
@@ -60,7 +59,7 @@ def table_overview(df: DataFrame) -> DataFrame:
         if t == "string":
             cells.append(F.coalesce(F.octet_length(col(f.name)), F.lit(0)).cast("long"))
         else:
-            cells.append(F.when(col(f.name).isNotNull(), F.lit(_FIXED_WIDTH.get(t, 8))).otherwise(F.lit(0)).cast("long"))
+            cells.append(F.when(col(f.name).isNotNull(), F.lit(FIXED_WIDTH.get(t, 8))).otherwise(F.lit(0)).cast("long"))
     row_bytes = cells[0]
     for c in cells[1:]:
         row_bytes = row_bytes + c
@@ -104,7 +103,7 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per numeric column: r3 mean, median, sample std, min, max, sample skewness (G1), null count."""
     fields = {f.name: f.dataType for f in df.schema.fields}
-    cols = list(columns) if columns is not None else [f.name for f in df.schema.fields if _is_numeric(f.dataType)]
+    cols = list(columns) if columns is not None else [f.name for f in df.schema.fields if is_numeric(f.dataType)]
     clean = {c: F.when(~null_cell(c, fields[c]), col(c).cast("double")) for c in cols}
     aggs = []
     for i, c in enumerate(cols):
@@ -132,11 +131,15 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     g1 = F.when(n < 3, F.lit(None).cast("double")).when(F.col("sdp") == 0, F.lit(0.0)).otherwise(
         F.sqrt(n * (n - 1)) / (n - 2) * F.col("sk")
     )
-    out = long.join(med, "column_name", "left")
-    return out.select(
+    return rounded_numeric(long.join(med, "column_name", "left").withColumn("skew", g1))
+
+
+def rounded_numeric(stats: DataFrame) -> DataFrame:
+    """The numeric profile from unrounded figures per column."""
+    return stats.select(
         "column_name", r3("mean").alias("mean"), r3("median").alias("median"),
-        r3(F.when(n >= 2, F.col("std"))).alias("std"), r3("min").alias("min"), r3("max").alias("max"),
-        r3(g1).alias("skew"), F.col("null_count").cast("bigint"),
+        r3(F.when(F.col("cnt") >= 2, F.col("std"))).alias("std"), r3("min").alias("min"), r3("max").alias("max"),
+        r3("skew").alias("skew"), F.col("null_count").cast("bigint"),
     )
 
 
@@ -151,7 +154,11 @@ def frequency_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def categorical_profile(df: DataFrame, columns: Sequence[str] | None = None, top: int = 10) -> DataFrame:
     """Per string column: distinct and null counts and its `top` most frequent values with r2 share."""
     cols = list(columns) if columns is not None else [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    freq = frequency_table(df, cols)
+    return frequent_values(frequency_table(df, cols), top)
+
+
+def frequent_values(freq: DataFrame, top: int = 10) -> DataFrame:
+    """The categorical profile from counts (column_name, value, rows), nulls included."""
     stats = freq.groupBy("column_name").agg(
         F.count(F.col("value")).alias("distinct"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("nulls"),
@@ -181,9 +188,16 @@ def protected_candidates(columns: Sequence[str], keywords: Sequence[str] = PROTE
 def protected_attributes(df: DataFrame, keywords: Sequence[str] = PROTECTED_KEYWORDS) -> DataFrame:
     """Columns named like protected attributes, with distinct count, top value and share,
     imbalance (top share > 70%) and the five smallest values."""
+    candidates = protected_candidates(df.columns, keywords)
+    counts = [df.groupBy(col(c).alias("_v")).agg(F.count(F.lit(1)).alias("_c")) for c, _ in candidates]
+    return protected_summary(_spark(df), candidates, counts)
+
+
+def protected_summary(spark: SparkSession, candidates: Sequence[tuple[str, str]], counts: Sequence[DataFrame]) -> DataFrame:
+    """The protected attributes' report from (column, keyword) pairs and each column's counts (_v, _c)."""
     parts = []
-    for ordinal, (c, kw) in enumerate(protected_candidates(df.columns, keywords)):
-        vc = df.groupBy(col(c).alias("_v")).agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_v").isNotNull())
+    for ordinal, ((c, kw), vc) in enumerate(zip(candidates, counts, strict=True)):
+        vc = vc.filter(F.col("_v").isNotNull())
         stats = vc.agg(
             F.count(F.lit(1)).alias("distinct"),
             F.sum("_c").alias("_nn"),
@@ -200,7 +214,7 @@ def protected_attributes(df: DataFrame, keywords: Sequence[str] = PROTECTED_KEYW
         )
         parts.append(part)
     if not parts:
-        return _spark(df).createDataFrame([], "column_name string, keyword string, distinct bigint, top_value string, top_pct double, imbalanced boolean, samples array<string>")
+        return spark.createDataFrame([], "column_name string, keyword string, distinct bigint, top_value string, top_pct double, imbalanced boolean, samples array<string>")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -232,10 +246,14 @@ def binary_columns(df: DataFrame) -> DataFrame:
 
 def target_candidates(df: DataFrame, keywords: Sequence[str] = TARGET_KEYWORDS) -> DataFrame:
     """Columns scored as likely outcomes: +3 name keyword, +2 exactly two values, +1 last column."""
-    ncols = len(df.columns)
-    b = binary_columns(df)
-    name_hits = [(i, any(k in c.lower() for k in keywords)) for i, c in enumerate(df.columns)]
-    hits = _spark(df).createDataFrame(name_hits, "ordinal int, name_match boolean")
+    return ranked_targets(binary_columns(df), df.columns, keywords)
+
+
+def ranked_targets(b: DataFrame, columns: Sequence[str], keywords: Sequence[str] = TARGET_KEYWORDS) -> DataFrame:
+    """The likely outcomes from (ordinal, column_name, binary) of all columns."""
+    ncols = len(columns)
+    name_hits = [(i, any(k in c.lower() for k in keywords)) for i, c in enumerate(columns)]
+    hits = _spark(b).createDataFrame(name_hits, "ordinal int, name_match boolean")
     x = b.join(hits, "ordinal").withColumn("is_last", F.col("ordinal") == ncols - 1)
     score = (
         F.when(F.col("name_match"), F.lit(3)).otherwise(F.lit(0))
@@ -274,51 +292,6 @@ def quality_score(df: DataFrame, keywords: Sequence[str] = PROTECTED_KEYWORDS) -
     return q.drop("null_cells")
 
 
-def profile_dataset(df: DataFrame) -> dict[str, DataFrame]:
-    """The full profile as named parts plus a one-row `summary`; `input` is the persisted input
-    (release it with `unpersist()` when the parts are no longer needed).
-
-    The parts share three row-level jobs: one wide aggregate of null counts, one grouping over
-    all columns for duplicates, and per-attribute value counts; the summary is built from them.
-    """
-    fields = df.schema.fields
-    # One read of the input feeds every part: it is persisted (memory, then disk) on first use.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    nulls = null_counts(df)
-    dups = duplicate_rows(df)
-    prot = protected_attributes(df)
-    targets = target_candidates(df)
-    quality = quality_from_parts(nulls, dups, prot, len(fields))
-    numeric_n = sum(1 for f in fields if f.dataType.simpleString() in ("bigint", "double", "int", "float", "smallint", "tinyint"))
-    string_n = sum(1 for f in fields if f.dataType.simpleString() == "string")
-    first_protected = next((c for c, _ in protected_candidates(df.columns)), None)
-    top_target = targets.filter(F.col("rank") == 1).select(F.col("column_name").alias("suggested_target"))
-    prot_n = prot.agg(F.count(F.lit(1)).cast("int").alias("protected_columns"))
-    summary = (
-        quality.crossJoin(dups.select("rows", "duplicate_rows"))
-        .crossJoin(prot_n)
-        .join(top_target, how="left")
-        .select(
-            "rows", F.lit(len(fields)).alias("columns"), "duplicate_rows", F.col("null_cells").cast("bigint"),
-            F.lit(numeric_n).alias("numeric_columns"), F.lit(string_n).alias("string_columns"), "protected_columns",
-            "suggested_target", F.lit(first_protected).cast("string").alias("suggested_protected"),
-            F.col("score").alias("quality_score"), "grade",
-        )
-    )
-    return {
-        "overview": table_overview(df),
-        "missing_values": missing_values(df),
-        "duplicates": dups,
-        "numeric": numeric_profile(df),
-        "categorical": categorical_profile(df),
-        "protected_attributes": prot,
-        "target_candidates": targets,
-        "quality": quality.drop("null_cells"),
-        "summary": summary,
-        "input": df,
-    }
-
-
 def group_distribution(df: DataFrame, value: str, group: str = "group_value") -> DataFrame:
     """Box-plot numbers per group: exact quartiles, 1.5 IQR fences, whiskers and outlier count."""
     q = exact_quantiles(df.filter(F.col(group).isNotNull()), [group], value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])

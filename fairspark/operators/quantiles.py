@@ -57,7 +57,13 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column, pro
 
     p = 0.5 gives the median (mean of the two middle values for an even count).
     """
-    ranked = cumulative_ranks(value_counts(df, keys, value), keys, buckets)
+    return counted_quantiles(value_counts(df, keys, value), keys, probs, names, buckets)
+
+
+def counted_quantiles(vc: DataFrame, keys: Sequence[str], probs: Sequence[float], names: Sequence[str],
+                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """`exact_quantiles` of values that are already counted: (keys, _v, _c)."""
+    ranked = cumulative_ranks(vc, keys, buckets)
     aggs = [F.max("_n").alias("n")]
     for p, name in zip(probs, names):
         pos = F.lit(float(p)) * (F.col("_n") - 1)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairspark.operators import profile as px
+from fairspark.operators.full_profile import store_profile
 from fairspark.sources.tables import APPLICATIONS, labelled_applications, read_table
+from fairspark.sources.workspace import run_dir
 
 NUMERIC_FEATURES = ["age", "applicant_income", "coapplicant_income", "loan_amount", "loan_amount_term", "credit_history"]
 
@@ -48,14 +50,10 @@ def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return px.quality_score(_raw(spark, data_dir))
 
 
-def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-row summary of the full profile, computed from one persisted read of the feed
-    (the operator also returns the other parts by name)."""
-    raw = _raw(spark, data_dir)
-    parts = px.profile_dataset(raw)
-    summary = spark.createDataFrame(parts["summary"].collect(), parts["summary"].schema)
-    parts["input"].unpersist()
-    return summary
+def profile_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full profile of the feed, stored part by part in a report folder. Returns its summary."""
+    folder = out_dir or run_dir(spark, "reports", "profile")
+    return store_profile(_raw(spark, data_dir), folder)["summary"]
 
 
 def approx_categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
