@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,27 +33,59 @@ _SPANS = "array<struct<start: bigint, end: bigint>>"
 _SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
+@dataclass(frozen=True)
+class Windows:
+    """The windows of one length, sorted by hash; each item has a window once."""
+
+    keys: np.ndarray
+    first_word: np.ndarray
+    item: np.ndarray
+    maybe: np.ndarray
+
+
 class WindowSet:
-    """Hashed windows of a block of benchmark items, with their words for verification."""
+    """Hashed windows of a block of benchmark items, with the block's words for verification.
+
+    It is held in flat arrays of about 6 bytes for each byte of text, as every Python worker has one.
+    """
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.by_length: dict[int, dict[int, dict[bytes, list[int]]]] = {}
         texts = TextBatch(pa.array([text for _, text in items], pa.string()))
         texts.find_words(ALPHANUMERIC)
+        self._keep_words(texts)
+        self.ids = np.array([item for item, _ in items], dtype=np.int64)
         hasher = RangeHasher(texts.word_hashes(lower=True))
-        for i, (item, _) in enumerate(items):
-            low, high = int(texts.first_word[i]), int(texts.first_word[i + 1])
-            size = min(WINDOW_WORDS, high - low)
-            if size == 0:
-                continue
-            starts = np.arange(low, high - size + 1)
-            found = self.by_length.setdefault(size, defaultdict(lambda: defaultdict(list)))
-            for start, key in zip(starts, hasher(starts, starts + size).tolist(), strict=True):
-                owners = found[key][window_words(texts, start, size)]
-                if item not in owners:
-                    owners.append(item)
-        self.by_length = {n: {k: dict(v) for k, v in d.items()} for n, d in self.by_length.items()}
-        self.filters = {n: _bit_filter(d) for n, d in self.by_length.items()}
+        left = texts.words_left()
+        # how many words the whole text has, for each of its words
+        whole = np.repeat(np.diff(texts.first_word), np.diff(texts.first_word))
+        self.by_length: dict[int, Windows] = {}
+        for size in range(1, WINDOW_WORDS + 1):
+            full = size == WINDOW_WORDS
+            starts = np.flatnonzero((left >= size) & ((whole >= size) if full else (whole == size)))
+            if len(starts):
+                self.by_length[size] = self._windows(hasher(starts, starts + size), starts, texts.text_of_word(starts), size)
+
+    def _keep_words(self, texts: TextBatch) -> None:
+        """Sets `words`, all lower-cased words with a blank after each, and `at`, where each starts."""
+        sizes = texts.word_end - texts.word_start
+        self.at = np.concatenate([[0], np.cumsum(sizes + 1)]).astype(np.uint32)
+        words = np.full(int(self.at[-1]), 32, dtype=np.uint8)
+        target = np.arange(int(sizes.sum())) + np.repeat(np.arange(len(sizes)), sizes)
+        words[target] = texts.data[ALPHANUMERIC[texts.data]]
+        self.words = words.tobytes().lower()
+
+    def _windows(self, keys: np.ndarray, starts: np.ndarray, items: np.ndarray, size: int) -> Windows:
+        order = np.lexsort((items, keys))
+        keys, starts, items = keys[order], starts[order], items[order]
+        keep = np.ones(len(keys), dtype=bool)
+        for i in np.flatnonzero((keys[1:] == keys[:-1]) & (items[1:] == items[:-1])) + 1:
+            keep[i] = self.window(starts[i], size) != self.window(starts[i - 1], size)
+        maybe = np.zeros(_FILTER_MASK + 1, dtype=bool)
+        maybe[keys & np.uint64(_FILTER_MASK)] = True
+        return Windows(keys[keep], starts[keep].astype(np.uint32), items[keep].astype(np.uint32), np.packbits(maybe))
+
+    def window(self, first: int, size: int) -> bytes:
+        return self.words[self.at[first] : self.at[first + size] - 1]
 
     def hits(self, texts: TextBatch) -> Iterator[tuple[int, int, list[int]]]:
         """(first word, number of words, item ids) of every verified window in the texts."""
@@ -61,22 +94,21 @@ class WindowSet:
         for size, windows in self.by_length.items():
             starts = np.flatnonzero(left >= size)
             keys = hasher(starts, starts + size)
-            maybe = np.flatnonzero(self.filters[size][keys & np.uint64(_FILTER_MASK)])
-            for start, key in zip(starts[maybe].tolist(), keys[maybe].tolist(), strict=True):
-                owners = windows.get(key, {}).get(window_words(texts, start, size))
-                if owners:
-                    yield start, size, owners
+            bits = keys & np.uint64(_FILTER_MASK)
+            maybe = np.flatnonzero(windows.maybe[bits >> np.uint64(3)] >> (~bits & np.uint64(7)).astype(np.uint8) & 1)
+            starts, keys = starts[maybe], keys[maybe]
+            low, high = (np.searchsorted(windows.keys, keys, side) for side in ("left", "right"))
+            found = np.flatnonzero(high > low)
+            for start, a, b in zip(starts[found].tolist(), low[found].tolist(), high[found].tolist(), strict=True):
+                words = window_words(texts, start, size)
+                same = [self.window(first, size) == words for first in windows.first_word[a:b].tolist()]
+                if any(same):
+                    yield start, size, self.ids[windows.item[a:b][same]].tolist()
 
 
 _FILTER_MASK = (1 << 22) - 1
 
 
-def _bit_filter(keys: dict[int, object]) -> np.ndarray:
-    out = np.zeros(_FILTER_MASK + 1, dtype=bool)
-    out[np.fromiter(keys, np.uint64, len(keys)) & np.uint64(_FILTER_MASK)] = True
-    return out
-
-
 def window_words(texts: TextBatch, start: int, size: int) -> bytes:
     """The lower-cased words of a window, joined by single spaces."""
     data = texts.data
@@ -143,15 +175,15 @@ def _scan(windows):
                 texts.find_words(ALPHANUMERIC)
                 spans = part.column("spans").to_pylist()
                 items = part.column("item_ids").to_pylist()
-                new = defaultdict(list)
+                new, owned = defaultdict(list), defaultdict(set)
                 for start, size, owners in windows.value.hits(texts):
                     i = int(texts.text_of_word(start))
                     at = start - int(texts.first_word[i])
                     new[i].append((at, at + size))
-                    items[i] = items[i] + [x for x in owners if x not in items[i]]
+                    owned[i].update(owners)
                 for i, ranges in new.items():
                     spans[i] = _merged(ranges + [(x["start"], x["end"]) for x in spans[i]])
-                    items[i] = sorted(items[i])
+                    items[i] = sorted(owned[i].union(items[i]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
