@@ -1,18 +1,19 @@
 """Quality classifier trained by co-training two views of a document.
 
 One classifier sees the text (which kinds of characters follow each other, and how often words
-repeat), the other only metadata (language, source and length). In each round, each labels the
-unlabelled documents it is surest of for the other to learn from. In the end, the calibrated views
-are combined to one score.
+repeat), the other only metadata (language, source and length). In each round, each labels all
+unlabelled documents of which it is sure, for the other to learn from. In the end, the views are
+calibrated on labels that neither has learned from, and combined to one score.
 
-Training uses at most MAX_LABELLED and MAX_UNLABELLED documents; scoring covers all, and whole texts.
+At most MAX_LABELLED labelled documents are fitted. Every unlabelled one takes part: the executors add
+up what a training step needs to know of their documents, so the driver gets sums of a fixed size.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,16 @@ from pyspark.sql import functions as F
 
 from fairspark.llm.tables import documents_table, map_batches
 from fairspark.llm.textbatch import NOT_BLANK, TextBatch, text_slices
+from fairspark.sources.workspace import scratch_tables
 
 MAX_LABELLED = 20_000
-MAX_UNLABELLED = 20_000
 ROUNDS = 4
-#: A view passes on the labels of which it is at least this sure, and as many as this at a time.
+#: Training steps in which the views learn from the same passed-on labels.
+STEPS = 2
+#: A view passes on the labels of which it is at least this sure.
 CONFIDENCE = 0.97
-PASSED_ON = 2_000
+#: One in this many labelled documents is kept for calibration.
+CALIBRATION = 5
 #: A document is kept if its score is not below this.
 THRESHOLD = 0.5
 
@@ -87,19 +91,30 @@ class Logistic:
         return np.clip((x - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1], -12, 12)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> Logistic:
-    """Newton steps with a squared penalty."""
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-    z = np.column_stack([(x - mean) / scale, np.ones(len(x))])
-    w = np.zeros(z.shape[1])
+def step_sums(model: Logistic, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """What a training step needs of some rows: their number, and the slope and curvature of their
+    likelihood. Sums of parts are the sums of the whole."""
+    z = np.column_stack([(x - model.mean) / model.scale, np.ones(len(x))])
+    p = 1 / (1 + np.exp(-model.logits(x)))
+    return np.concatenate([[len(x)], z.T @ (y - p), (z.T @ (z * (p * (1 - p))[:, None])).ravel()])
+
+
+def newton_step(model: Logistic, sums: np.ndarray, penalty: float = 1.0) -> tuple[Logistic, float]:
+    """The model after a step with a squared penalty, and the largest change."""
+    w = model.weights
+    slope, curve = sums[1 : len(w) + 1], sums[len(w) + 1 :].reshape(len(w), len(w))
+    step = np.linalg.solve(curve + penalty * np.eye(len(w)), slope - penalty * w)
+    size = float(np.abs(step).max())
+    return replace(model, weights=w + step / max(1.0, size / 2)), size
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray) -> Logistic:
+    model = Logistic(x.mean(axis=0), x.std(axis=0) + 1e-3, np.zeros(x.shape[1] + 1))
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(z @ w, -12, 12)))
-        curve = z.T @ (z * (p * (1 - p))[:, None]) + penalty * np.eye(len(w))
-        step = np.linalg.solve(curve, z.T @ (y - p) - penalty * w)
-        w = w + step / max(1.0, np.abs(step).max() / 2)
-        if np.abs(step).max() < 1e-5:
+        model, change = newton_step(model, step_sums(model, x, y))
+        if change < 1e-5:
             break
-    return Logistic(mean, scale, w)
+    return model
 
 
 @dataclass(frozen=True)
@@ -115,24 +130,41 @@ class QualityModel:
         return tuple(1 / (1 + np.exp(-x)) for x in logits)
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], good: np.ndarray, spare: tuple[np.ndarray, np.ndarray]) -> QualityModel:
-    """Trains both views; `good` labels the rows of `views`, and `spare` has the unlabelled ones."""
-    own: list[list[int]] = [[], []]
-    labels: list[list[float]] = [[], []]
-    models = [fit_logistic(x, good) for x in views]
+Views = tuple[np.ndarray, np.ndarray]
+Pair = tuple[Logistic, Logistic]
+
+
+def learned_from_each_other(teachers: Pair, models: Pair, views: Views) -> list[np.ndarray]:
+    """Sums for a step of each model on the unlabelled rows of which the other view's teacher is sure."""
+    out = []
+    for i, other in ((0, 1), (1, 0)):
+        logits = teachers[other].logits(views[other])
+        sure = np.abs(logits) >= np.log(CONFIDENCE / (1 - CONFIDENCE))
+        out.append(step_sums(models[i], views[i][sure], logits[sure] > 0))
+    return out
+
+
+def co_train(views: Views, good: np.ndarray, unlabelled: Callable[[Pair, Pair], list[np.ndarray]]) -> QualityModel:
+    """Trains both views. `good` labels the rows of `views`; `unlabelled` gives the sums of
+    `learned_from_each_other` over all other documents.
+
+    Passed-on labels weigh at most as much as the given ones together, however many there are.
+    """
+    spare = np.arange(len(good)) % CALIBRATION == 0
+    if len(np.unique(good[spare])) < 2 or len(np.unique(good[~spare])) < 2:
+        spare[:] = True  # too few labels to keep some back
+    train = ~spare if not spare.all() else spare
+    own = [x[train] for x in views]
+    models = tuple(fit_logistic(x, good[train]) for x in own)
     for _ in range(ROUNDS):
-        for i, other in ((0, 1), (1, 0)):
-            if not len(spare[i]):
-                continue
-            p = 1 / (1 + np.exp(-models[i].logits(spare[i])))
-            sure = np.argsort(-np.abs(p - 0.5), kind="stable")[: PASSED_ON * (1 + len(own[other]) // PASSED_ON)]
-            sure = [int(x) for x in sure if max(p[x], 1 - p[x]) >= CONFIDENCE]
-            own[other], labels[other] = sure, [float(p[x] > 0.5) for x in sure]
-        for i in (0, 1):
-            x = np.concatenate([views[i], spare[i][own[i]]]) if own[i] else views[i]
-            models[i] = fit_logistic(x, np.concatenate([good, labels[i]]))
-    logits = np.column_stack([m.logits(x) for m, x in zip(models, views, strict=True)])
-    return QualityModel(models[0], models[1], fit_logistic(logits, good))
+        teachers = models
+        for _ in range(STEPS):
+            passed = unlabelled(teachers, models)
+            weights = [min(1.0, train.sum() / max(x[0], 1)) for x in passed]
+            sums = [step_sums(m, x, good[train]) + w * p for m, x, w, p in zip(models, own, weights, passed, strict=True)]
+            models = tuple(newton_step(m, x)[0] for m, x in zip(models, sums, strict=True))
+    logits = np.column_stack([m.logits(x[spare]) for m, x in zip(models, views, strict=True)])
+    return QualityModel(*models, fit_logistic(logits, good[spare]))
 
 
 _COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -143,42 +175,66 @@ def _views(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return text_view(TextBatch(part.column("text"))), metadata
 
 
-def _sample(documents: DataFrame, chosen: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both views and the label of a bounded sample of documents."""
+def _stacked(part: pa.RecordBatch) -> Views:
+    """Both views of rows of `_viewed`."""
+    return tuple(
+        part.column(x).flatten().to_numpy().reshape(part.num_rows, -1).astype(float) for x in ("text_view", "metadata_view")
+    )
+
+
+def _viewed(documents: DataFrame) -> DataFrame:
+    """doc_id and both views of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
+                views = [pa.array(list(x.astype(np.float32)), pa.list_(pa.float32())) for x in _views(part)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(x.tolist(), pa.list_(pa.float64())) for x in _views(part)), part.column("quality")],
-                    names=["text", "metadata", "quality"],
+                    [part.column("doc_id"), *views], names=["doc_id", "text_view", "metadata_view"]
                 )
 
-    rows = documents.select(*_COLUMNS).join(F.broadcast(chosen), "doc_id")
-    table = map_batches(rows, run, "text array<double>, metadata array<double>, quality double").toPandas()
-    width = _SOURCES + _LANGS + 3
-    return (
-        np.array(table["text"].tolist()).reshape(-1, 67),
-        np.array(table["metadata"].tolist()).reshape(-1, width),
-        table["quality"].to_numpy(dtype=float),
-    )
+    schema = "doc_id bigint, text_view array<float>, metadata_view array<float>"
+    return map_batches(documents.select(*_COLUMNS), run, schema)
+
+
+def _sums_of_all(viewed: DataFrame, teachers: Pair, models: Pair) -> list[np.ndarray]:
+    """`learned_from_each_other` over a whole table."""
+    shared = viewed.sparkSession.sparkContext.broadcast((teachers, models))
+    sizes = [1 + len(m.weights) + len(m.weights) ** 2 for m in models]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(sum(sizes))
+        for batch in batches:
+            if batch.num_rows:
+                total += np.concatenate(learned_from_each_other(*shared.value, _stacked(batch)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["place", "part"])
+
+    parts = map_batches(viewed.select("text_view", "metadata_view"), run, "place bigint, part double")
+    rows = parts.groupBy("place").agg(F.sum("part").alias("total")).toPandas()
+    total = np.zeros(sum(sizes))
+    total[rows["place"].to_numpy(dtype=int)] = rows["total"]
+    shared.unpersist()
+    return np.split(total, sizes[:1])
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Trains on labels with doc_id and quality (0 or 1, null left out).
+    """Trains on labels with doc_id and quality (0 or 1, null left out; of several, the lowest counts).
 
-    The documents with the smallest hashed ids are used, up to the limits. Without labels of both
-    kinds there is no model.
+    The labelled documents with the smallest hashed ids are fitted, up to the limit; all unlabelled ones
+    take part in co-training. Without labels of both kinds there is no model.
     """
-    known = labels.where("quality IS NOT NULL").select("doc_id", F.col("quality").cast("double").alias("quality"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "quality").limit(MAX_LABELLED)
-    text, metadata, good = _sample(documents, chosen)
-    if len(np.unique(good)) < 2:
-        return None
-    others = documents.select("doc_id").join(known.select("doc_id"), "doc_id", "left_anti")
-    others = others.orderBy(F.xxhash64("doc_id")).limit(MAX_UNLABELLED)
-    spare_text, spare_metadata, _ = _sample(documents, others.withColumn("quality", F.lit(None).cast("double")))
-    return co_train((text, metadata), good, (spare_text, spare_metadata))
+    known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
+    known = known.agg(F.min("quality").cast("double").alias("quality"))
+    chosen = known.orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED)
+    with scratch_tables(documents.sparkSession) as keep:
+        viewed = keep(_viewed(documents), "views")
+        sample = viewed.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id")).toPandas()
+        good = sample["quality"].to_numpy(dtype=float)
+        if len(np.unique(good)) < 2:
+            return None
+        views = tuple(np.array(sample[x].tolist(), dtype=float) for x in ("text_view", "metadata_view"))
+        others = keep(viewed.join(known, "doc_id", "left_anti"), "unlabelled")
+        return co_train(views, good, lambda teachers, models: _sums_of_all(others, teachers, models))
 
 
 def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame:
