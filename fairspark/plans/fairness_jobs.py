@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairspark.functions import group_value, month_of, yes_no_label
+from fairspark.functions import group_value, month_of, nan_to_null, yes_no_label
 from fairspark.operators import fairness as fx
+from fairspark.operators import strata as sx
 from fairspark.sources.tables import current_applications, labelled_applications, read_table
+from fairspark.sources.workspace import materialized
 
 
 def _apps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +103,28 @@ def intersectional_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         yes_no_label("loan_status").alias("y"),
     )
     return fx.detect_bias(lab)
+
+
+def _like_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decided applications with what makes applicants alike: credit history and income decile."""
+    apps = _apps(spark, data_dir).where("y IS NOT NULL").select(
+        "branch_code", "gender", "ethnicity", "applicant_income", "loan_amount", "y",
+        nan_to_null("credit_history").alias("credit_history"),
+    )
+    return sx.with_decile(materialized(apps, "decided"), "applicant_income", "income_decile")
+
+
+def explained_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each group's approval gap do credit history, income and loan size explain?"""
+    apps = sx.with_decile(_like_applicants(spark, data_dir), "loan_amount", "loan_decile")
+    return sx.explained_disparity(apps, ["gender", "ethnicity"], ["credit_history", "income_decile", "loan_decile"])
+
+
+def screen_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branches whose approvals of women differ from those of like men beyond chance."""
+    apps = _like_applicants(spark, data_dir).withColumn("sex", F.substring(F.lower(group_value("gender")), 1, 1))
+    screened = sx.screen_slices(apps, "branch_code", ["credit_history", "income_decile"])
+    regions = read_table(spark, data_dir, "branches").select("branch_code", "region")
+    return screened.join(regions, "branch_code", "left").select(
+        "branch_code", "region", "n", "observed", "expected", "p_value", "q_value", "flagged"
+    )
