@@ -20,7 +20,7 @@ from fairspark.sources.workspace import scratch_tables, written
 WHOLE_ROW = -1
 
 
-def _as_text(field: T.StructField) -> Column:
+def cell_text(field: T.StructField) -> Column:
     """A cell as text that tells apart exactly the values that Spark's grouping tells apart."""
     x = col(field.name)
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
@@ -43,7 +43,7 @@ def count_values(df: DataFrame) -> DataFrame:
 
     Whole rows are counted by a digest of all their cells, as ordinal WHOLE_ROW.
     """
-    cells = [_as_text(f) for f in df.schema.fields]
+    cells = [cell_text(f) for f in df.schema.fields]
     rows = F.md5(F.to_json(F.array(*cells)))
     pairs = [(WHOLE_ROW, rows), *enumerate(cells)]
     long = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("ordinal"), x.alias("value")) for i, x in pairs])))

@@ -8,8 +8,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairspark.operators import trail as tr
 from fairspark.sources import ingest as ig
-from fairspark.sources.tables import APPLICATIONS, SCORES, current_applications, read_table
+from fairspark.sources.bucketed import BucketedTable
+from fairspark.sources.tables import APPLICATIONS, SCORES, current_applications, latest_rows, read_table
 from fairspark.sources.workspace import read_parquet_or_none, table_dir
 from fairspark.streaming import monitors as sm
 
@@ -52,6 +54,21 @@ def ingest_model_scores(spark: SparkSession, data_dir: str, batch_id: str = "fee
     return ig.merge_scores(spark, feed, models, apps, _state(spark, "curated_scores", data_dir, SCORES), batch_id)
 
 
+def _last_recorded(rows: DataFrame) -> DataFrame:
+    return latest_rows(rows, ["score_id"], [F.col("recorded_at").desc()])
+
+
+def decision_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trail of all model decisions, stored by score. A rerun brings stored decisions up to date and
+    adds only new ones."""
+    trail = tr.decision_trail(*(read_table(spark, data_dir, name) for name in (SCORES, "models", APPLICATIONS)))
+    folder = _state(spark, "decision_trail", data_dir, SCORES, "models", APPLICATIONS)
+    table = BucketedTable(spark, f"{folder}/table", ["score_id"], _last_recorded)
+    table.add(trail.withColumn("recorded_at", F.current_timestamp()))
+    rows = table.read()
+    return trail if rows is None else rows.select(trail.columns)
+
+
 #: Files that one micro-batch reads at most.
 FILES_PER_BATCH = 1000
 
