@@ -82,6 +82,25 @@ def within_group_ranks(long: DataFrame, keys: Sequence[str], value: str, tiebrea
     return materialized(ranked.select(*long.columns, (F.col("_start") + F.col("_r") - 1).alias("_k")), "ranks")
 
 
+def oversample_groups(df: DataFrame, key: str, seed: int = 42) -> DataFrame:
+    """Repeats rows of small groups, so that no group has under half the rows of the largest.
+
+    Adds `copy`, counting from 1. A group below that size grows to exactly it, and its rows appear equally
+    often or once more; which ones do depends on the seed and the key only. `key` must be unique. Rows
+    without a group, and all others, appear once.
+    """
+    sizes = materialized(df.where(F.col(GROUP).isNotNull()).groupBy(GROUP).agg(F.count(F.lit(1)).alias("_n")), "group-sizes")
+    goal = sizes.agg(F.ceil(F.max("_n") / 2).alias("_goal"))
+    small = sizes.crossJoin(F.broadcast(goal)).where("_n < _goal")
+    few = df.select(key, GROUP, F.xxhash64(F.lit(seed), col(key)).alias("_h")).join(small.select(GROUP), GROUP, "left_semi")
+    ranked = within_group_ranks(few, [GROUP], "_h", key).join(small, GROUP)
+    once_more = (F.col("_k") < F.col("_goal") % F.col("_n")).cast("bigint")
+    copies = ranked.select(key, (F.floor(F.col("_goal") / F.col("_n")) + once_more).alias("_copies"))
+    x = df.join(copies, key, "left")
+    copy = F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)).cast("int")))
+    return x.withColumn("copy", copy).drop("_copies")
+
+
 def group_values(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """The non-null values of numeric columns in rows with a group: (key, group, `_f` column, `_x` value)."""
     kv = F.explode(F.array(*[F.struct(F.lit(c).alias("_f"), col(c).cast("double").alias("_x")) for c in columns]))

@@ -12,8 +12,8 @@ from fairspark.operators import fairness as fx
 from fairspark.operators import labels as lx
 from fairspark.operators import mitigation as mx
 from fairspark.operators import proxies as xx
-from fairspark.sources.tables import APPLICATIONS, current_applications, labelled_applications, read_table
-from fairspark.sources.workspace import materialized
+from fairspark.sources.tables import APPLICATIONS, current_applications, labelled_applications, read_table, with_roles
+from fairspark.sources.workspace import materialized, run_dir, written
 
 LOAN_NUMERIC = ["age", "applicant_income", "coapplicant_income", "loan_amount", "loan_amount_term", "credit_history"]
 LOAN_PROTECTED = ["gender", "ethnicity"]
@@ -161,3 +161,14 @@ def recidivism_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "group_value", "size", "tp", "fp", "fn", "tn", "tpr", "fpr", fx.r4("_pr").alias("positive_rate"),
         "equal_opportunity", "equalized_odds",
     )
+
+
+def oversample_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A training table in which every ethnic group has at least half the rows of the largest.
+
+    It is written with all columns of the applications to `out_dir` or a new folder of the workspace; the
+    result tells which application appears how often.
+    """
+    apps = with_roles(current_applications(read_table(spark, data_dir, APPLICATIONS)), protected="ethnicity")
+    balanced = written(mx.oversample_groups(apps, "application_id"), out_dir or run_dir(spark, "balanced_training"))
+    return balanced.select("application_id", "copy", "group_value", "y")
