@@ -46,6 +46,12 @@ def decision_counts(scores: DataFrame, current_apps: DataFrame) -> DataFrame:
     )
 
 
+def append_as_one_file(rows: DataFrame, out_dir: str) -> None:
+    """Adds a small result as a single file, which is there as a whole or not at all. Only its finished rows
+    meet in one task; the aggregation before stays spread over all tasks."""
+    rows.repartition(1).write.mode("append").parquet(out_dir)
+
+
 def decision_monitor_stream(spark: SparkSession, scores_stream: DataFrame, current_apps: DataFrame, out_dir: str,
                             checkpoint: str, trigger_once: bool = True):
     """Start the daily decision monitor; each micro-batch adds its result to `out_dir`."""
@@ -55,8 +61,7 @@ def decision_monitor_stream(spark: SparkSession, scores_stream: DataFrame, curre
         done = read_parquet_or_none(spark, out_dir)
         last = done.agg(F.max("batch")).first()[0] if done is not None else None
         if last is None or last < batch_id:
-            # a single file is there as a whole or not at all
-            batch.withColumn("batch", F.lit(batch_id)).coalesce(1).write.mode("append").parquet(out_dir)
+            append_as_one_file(batch.withColumn("batch", F.lit(batch_id)), out_dir)
 
     return _run(agg.writeStream.outputMode("complete").foreachBatch(sink), checkpoint, trigger_once)
 

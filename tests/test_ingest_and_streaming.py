@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fairspark.sources import ingest as ig
@@ -92,6 +93,15 @@ def test_decision_monitor_equals_batch(spark, sf001, scratch_dir):
     assert _rows(streamed) == _rows(batch)
 
 
+def test_one_file_is_written_from_rows_of_many_tasks(spark, scratch_dir):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    out = os.path.join(scratch_dir, "out")
+    sm.append_as_one_file(spark.range(0, 40, 1, 4).select("id", task("id").alias("task")), out)
+    assert len([x for x in os.listdir(out) if x.endswith(".parquet")]) == 1
+    written = spark.read.parquet(out)
+    assert written.count() == 40 and written.select("task").distinct().count() == 4
+
+
 def _largest(rows):
     return rows.groupBy("k").agg(F.max("v").alias("v"))
 
