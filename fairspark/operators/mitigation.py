@@ -4,22 +4,26 @@
 Reweighing needs only the (group, label) count table. The remover needs exact ranks within
 each (feature, group); a plain window partitioned by group would put half the table in one
 task with two groups, so ranks come from ranges of equal size plus the counts of lower
-ranges, and the group quantile functions are built and interpolated
-with equi-joins on integer positions.
+ranges, and the group quantile functions are built and interpolated in blocks of positions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fairspark.functions import col, r4, ratio
 from fairspark.operators.fairness import DI_PASS, GROUP
 from fairspark.sources.workspace import materialized
 
 REPAIR_LEVEL = 0.8
+#: A task repairs about so many values of a column at once, and holds at most so many quantiles for it.
+BLOCK_VALUES, BLOCK_CELLS = 100_000, 2_000_000
 
 
 def reweigh(df: DataFrame, label: str = "y") -> DataFrame:
@@ -62,24 +66,30 @@ def reweighing_effect(weighted: DataFrame, label: str = "y") -> DataFrame:
     )
 
 
-def within_group_ranks(long: DataFrame, keys: Sequence[str], value: str, tiebreak: str) -> DataFrame:
-    """Adds `_k`, the exact 0-based rank of each row within `keys` by (value, tiebreak).
-
-    Spark deals the rows into ranges of (keys, value, tiebreak) of about equal size, so neither a large
-    group nor a value shared by a third of the table lands in one task. A rank is the number of rows of
-    the same keys in lower ranges plus the row's number within its range. The ranges and the ranks are
-    written once, as later steps read them several times.
-    """
+def _ranked_ranges(long: DataFrame, keys: Sequence[str], value: str, tiebreak: str) -> tuple[DataFrame, DataFrame]:
+    """(rows with their rank `_k`, number of rows `_n` per keys); see `within_group_ranks`."""
     n = int(long.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = long.repartitionByRange(n, *keys, value, tiebreak).withColumn("_range", F.spark_partition_id())
     dealt = materialized(dealt, "ranges")
     # One row per range and group that it touches.
-    counts = dealt.groupBy("_range", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    counts = materialized(dealt.groupBy("_range", *keys).agg(F.count(F.lit(1)).alias("_c")), "range-sizes")
     lower = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("_range", *keys, F.coalesce(F.sum("_c").over(lower), F.lit(0)).alias("_start"))
     within = F.row_number().over(Window.partitionBy("_range", *keys).orderBy(value, tiebreak))
     ranked = dealt.withColumn("_r", within).join(F.broadcast(starts), ["_range", *keys])
-    return materialized(ranked.select(*long.columns, (F.col("_start") + F.col("_r") - 1).alias("_k")), "ranks")
+    ranked = ranked.select(*long.columns, (F.col("_start") + F.col("_r") - 1).alias("_k"))
+    return ranked, counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+
+
+def within_group_ranks(long: DataFrame, keys: Sequence[str], value: str, tiebreak: str) -> DataFrame:
+    """Adds `_k`, the exact 0-based rank of each row within `keys` by (value, tiebreak).
+
+    Spark deals the rows into ranges of (keys, value, tiebreak) of about equal size, so neither a large
+    group nor a value shared by a third of the table lands in one task. A rank is the number of rows of
+    the same keys in lower ranges plus the row's number within its range. The ranges are written once,
+    as they are read several times.
+    """
+    return _ranked_ranges(long, keys, value, tiebreak)[0]
 
 
 def oversample_groups(df: DataFrame, key: str, seed: int = 42) -> DataFrame:
@@ -118,37 +128,55 @@ def repaired_values(values: DataFrame, key: str, level: float = REPAIR_LEVEL) ->
     becomes (1-level)x + level*m, as `_rep`. Takes and returns the rows of `group_values`; columns with
     fewer than two non-empty groups are left out.
     """
-    ranked = within_group_ranks(values, ["_f", GROUP], "_x", key)
-
-    sizes = ranked.groupBy("_f", GROUP).agg(F.count(F.lit(1)).alias("_ng"))
-    per_f = sizes.groupBy("_f").agg(F.max("_ng").alias("_L"), F.count(F.lit(1)).alias("_groups")).filter(F.col("_groups") >= 2)
-    sizes = sizes.join(per_f, "_f")
-
-    # Quantile grid Q_g(j): the largest group's own ranks are the positions j = 0..L-1, and they
-    # are already spread over tasks. Group sizes are one row per (column, group).
-    largest = sizes.filter(F.col("_ng") == F.col("_L")).groupBy("_f").agg(F.min(GROUP).alias(GROUP))
-    positions = ranked.join(F.broadcast(largest), ["_f", GROUP]).select("_f", F.col("_k").alias("_j"))
-    grid = positions.join(F.broadcast(sizes.select("_f", GROUP, "_ng", "_L")), "_f")
-    pos = F.when(F.col("_L") > 1, F.col("_j") * (F.col("_ng") - 1) / (F.col("_L") - 1)).otherwise(F.lit(0.0))
-    grid = grid.withColumn("_pos", pos.cast("double")).withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
-    vals = ranked.select("_f", GROUP, "_k", "_x")
-    lo = vals.select("_f", GROUP, F.col("_k").alias("_lo"), F.col("_x").alias("_vlo"))
-    hi = vals.select("_f", GROUP, F.col("_k").alias("_hi"), F.col("_x").alias("_vhi"))
-    q = grid.join(lo, ["_f", GROUP, "_lo"]).join(hi, ["_f", GROUP, "_hi"])
-    q = q.withColumn("_q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.col("_lo")))
-    med = q.groupBy("_f", "_j").agg(F.median("_q").alias("_m"))
-
-    # Target of each ranked value: M interpolated at (L-1)k / max(n_g-1, 1).
-    # Group sizes are one row per (column, group); broadcast, as groups can be very uneven.
-    t = ranked.join(F.broadcast(sizes.select("_f", GROUP, "_ng", "_L")), ["_f", GROUP])
-    tpos = ((F.col("_L") - 1) * F.col("_k") / F.greatest(F.col("_ng") - 1, F.lit(1))).cast("double")
-    t = t.withColumn("_tp", tpos).withColumn("_tlo", F.floor("_tp")).withColumn("_thi", F.ceil("_tp"))
-    mlo = med.select("_f", F.col("_j").alias("_tlo"), F.col("_m").alias("_mlo"))
-    mhi = med.select("_f", F.col("_j").alias("_thi"), F.col("_m").alias("_mhi"))
-    t = t.join(mlo, ["_f", "_tlo"]).join(mhi, ["_f", "_thi"])
-    m = F.col("_mlo") + (F.col("_mhi") - F.col("_mlo")) * (F.col("_tp") - F.col("_tlo"))
-    lam = F.lit(float(level))
-    return t.select(*values.columns, ((F.lit(1.0) - lam) * F.col("_x") + lam * m).alias("_rep"))
+    ranked, sizes = _ranked_ranges(values, ["_f", GROUP], "_x", key)
+    # One row per (column, group), so all of this is small.
+    per_f = Window.partitionBy("_f")
+    sizes = sizes.select(
+        "_f", GROUP, F.col("_n").alias("_ng"), F.max("_n").over(per_f).alias("_L"), F.sum("_n").over(per_f).alias("_all"),
+        F.count(F.lit(1)).over(per_f).alias("_groups"), F.row_number().over(per_f.orderBy(GROUP)).alias("_g"),
+    ).where("_groups >= 2")
+    blocks = F.ceil(F.greatest(F.col("_all") / BLOCK_VALUES, F.col("_L") * F.col("_groups") / BLOCK_CELLS))
+    sizes = sizes.withColumn("_blocks", F.least(blocks, F.col("_L"))).drop("_all", "_groups")
+
+    # The positions j are cut into blocks. A value goes to the block of its own target, and a copy to each
+    # other block whose quantile functions pass it: few, as only values next to a boundary have any.
+    x = ranked.join(F.broadcast(sizes), ["_f", GROUP])
+    x = x.withColumn("_home", F.expr("floor((_L - 1) * _k / greatest(_ng - 1, 1)) * _blocks div _L"))
+    first = F.expr("greatest(floor((_L - 1) * (_k - 1) / greatest(_ng - 1, 1)) - 2, 0) * _blocks div _L")
+    last = F.expr("if(_ng = 1, _L - 1, least(ceil((_L - 1) * (_k + 1) / greatest(_ng - 1, 1)) + 1, _L - 1)) * _blocks div _L")
+    x = x.withColumn("_block", F.explode(F.sequence(first, last)))
+    out = T.StructType([values.schema[c] for c in values.columns] + [T.StructField("_rep", T.DoubleType())])
+    return x.groupBy("_f", "_block").applyInArrow(_repair_block(values.columns, level), out)
+
+
+def _repair_block(columns: Sequence[str], level: float) -> Callable[[pa.Table], pa.Table]:
+    """The function that repairs the values of one column whose targets lie in one block of positions."""
+
+    def repair(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("_g", "ascending"), ("_k", "ascending")])
+        group, rank, size, x = (rows[c].to_numpy() for c in ("_g", "_k", "_ng", "_x"))
+        block, blocks, longest = (rows[c][0].as_py() for c in ("_block", "_blocks", "_L"))
+        # Positions of the block and the one after it, up to which its targets are interpolated.
+        start, end = -(-block * longest // blocks), -(-(block + 1) * longest // blocks)
+        j = np.arange(start, min(end, longest - 1) + 1)
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        q = np.empty((len(starts), len(j)))
+        for row, at in zip(q, starts):
+            pos = j * (size[at] - 1) / max(longest - 1, 1)
+            lo, hi = np.floor(pos), np.ceil(pos)
+            low, high = (x[at - rank[at] + p.astype(np.int64)] for p in (lo, hi))
+            row[:] = low + (high - low) * (pos - lo)
+        middle = np.median(q, axis=0)
+
+        home = rows["_home"].to_numpy() == block
+        rank, size, x = rank[home], size[home], x[home]
+        pos = (longest - 1) * rank / np.maximum(size - 1, 1)
+        lo, hi = np.floor(pos), np.ceil(pos)
+        low, high = (middle[p.astype(np.int64) - start] for p in (lo, hi))
+        target = low + (high - low) * (pos - lo)
+        return rows.filter(pa.array(home)).select(columns).append_column("_rep", pa.array((1.0 - level) * x + level * target))
+
+    return repair
 
 
 def repair_features(df: DataFrame, columns: Sequence[str], key: str, level: float = REPAIR_LEVEL) -> DataFrame:

@@ -113,13 +113,18 @@ def reweighing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return mx.reweighing_effect(mx.reweigh(labelled_applications(spark, data_dir)))
 
 
+def _numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group and numeric features of the current applications, written once, as repair reads them several times."""
+    return materialized(labelled_applications(spark, data_dir).select("application_id", "group_value", *LOAN_NUMERIC), "numeric-features")
+
+
 def repair_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mx.repair_features(labelled_applications(spark, data_dir), LOAN_NUMERIC, "application_id")
+    return mx.repair_features(_numeric_features(spark, data_dir), LOAN_NUMERIC, "application_id")
 
 
 def repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """What feature repair does to the mean of each numeric feature in every gender group."""
-    return mx.repair_effect(labelled_applications(spark, data_dir), LOAN_NUMERIC, "application_id")
+    return mx.repair_effect(_numeric_features(spark, data_dir), LOAN_NUMERIC, "application_id")
 
 
 def recommend_data_mitigation(spark: SparkSession, data_dir: str) -> DataFrame:

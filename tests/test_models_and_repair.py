@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +101,35 @@ def test_repair_moves_group_means_together(spark):
     assert after < before / 5
 
 
+def _repaired_plainly(groups, level):
+    """{(group, key): repaired value} of one column, from {group: [(value, key)]}."""
+    ranked = {g: [x for x, _ in sorted(v)] for g, v in groups.items()}
+    longest = max(map(len, ranked.values()))
+
+    def at(values, pos):
+        low, high = values[math.floor(pos)], values[math.ceil(pos)]
+        return low + (high - low) * (pos - math.floor(pos))
+
+    middle = [statistics.median(at(v, j * (len(v) - 1) / max(longest - 1, 1)) for v in ranked.values()) for j in range(longest)]
+    return {
+        (g, key): (1 - level) * x + level * at(middle, (longest - 1) * k / max(len(v) - 1, 1))
+        for g, v in groups.items() for k, (x, key) in enumerate(sorted(v))
+    }
+
+
+@pytest.mark.parametrize("block", [1, 7, 100, 10_000])
+def test_repair_in_blocks_equals_a_plain_computation(spark, monkeypatch, block):
+    monkeypatch.setattr(mx, "BLOCK_VALUES", block)
+    rnd = random.Random(4)
+    # Made-up values with many ties, in groups of very different size.
+    sizes = {"a": 150, "b": 60, "c": 149, "d": 2, "e": 1}
+    rows = [(g, float(rnd.randint(0, 30)), i) for i, g in enumerate(g for g, n in sizes.items() for _ in range(n))]
+    groups = {g: [(x, k) for gg, x, k in rows if gg == g] for g in sizes}
+    values = mx.group_values(spark.createDataFrame(rows, "group_value string, x double, k long"), ["x"], "k")
+    got = {(r.group_value, r.k): r._rep for r in mx.repaired_values(values, "k").collect()}
+    assert got == pytest.approx(_repaired_plainly(groups, mx.REPAIR_LEVEL))
+
+
 def test_within_group_ranks_match_a_plain_sort_with_hot_ties(spark):
     rnd = random.Random(9)
     # Made-up rows where one value holds most rows of each group, keys spread over 63 bits.
