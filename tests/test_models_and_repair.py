@@ -130,6 +130,32 @@ def test_repair_in_blocks_equals_a_plain_computation(spark, monkeypatch, block):
     assert got == pytest.approx(_repaired_plainly(groups, mx.REPAIR_LEVEL))
 
 
+def test_rare_texts_get_their_codes(spark, monkeypatch):
+    monkeypatch.setattr(mo, "COMMON_VALUES", 10)
+    # Made-up rows: one column of short labels, two of mostly different texts with many nulls.
+    rows = [(i, "xy"[i % 2], f"note {i % 70}" if i % 3 else None, f"t{i}" if i % 5 else None, i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, a string, b string, c string, n long")
+    got, dictionary = mo.prepare_features(df, ["a", "b", "n", "c"], "k", keep=[])
+    assert dictionary.where("column_name = 'c' and rows = 1").count() == 240
+    codes = [{v: i for i, v in enumerate(sorted({r[c] or "MISSING" for r in rows}))} for c in (1, 2, 3)]
+    a, b, c = codes
+    expected = {r[0]: [a[r[1]], b[r[2] or "MISSING"], r[4], c[r[3] or "MISSING"]] for r in rows}
+    assert {r.k: r.features for r in got.collect()} == expected
+
+
+def test_split_takes_smallest_hashes_and_moves_few_rows(spark):
+    # Made-up keys, each twice, with one class too small for a test row.
+    df = spark.range(6000).selectExpr("id div 2 AS k", "if(id < 2, 2, int(id % 3 = 0)) AS y").repartition(5)
+    out = mo.stratified_split(df.withColumn("part", F.spark_partition_id()).localCheckpoint(), "k")
+    rows = out.select("*", F.xxhash64(F.lit(42), "k").alias("h"), F.spark_partition_id().alias("now")).collect()
+    assert len(rows) == 6000
+    for y in (0, 1, 2):
+        mine = sorted((r.h, r.split != "test") for r in rows if r.y == y)
+        quota = round(0.2 * len(mine))
+        assert [late for _, late in mine] == [False] * quota + [True] * (len(mine) - quota)
+    assert sum(r.part == r.now for r in rows) > 5900
+
+
 def test_within_group_ranks_match_a_plain_sort_with_hot_ties(spark):
     rnd = random.Random(9)
     # Made-up rows where one value holds most rows of each group, keys spread over 63 bits.
