@@ -105,11 +105,12 @@ def compare_mitigation_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     plain, _, dictionary, names = _scaled(spark, data_dir, mx.reweigh(cur), WEIGHTED)
 
     repaired = mx.repair_features(cur, LOAN_NUMERIC, KEY)
-    changed = cur.drop(*LOAN_NUMERIC).join(repaired, KEY).select(cur.columns)
+    changed = materialized(cur.drop(*LOAN_NUMERIC).join(repaired, KEY).select(cur.columns), "repaired-applications")
     rows = _split(_features(changed, dictionary, names)[0])
     fair = mo.apply_scaler(rows, materialized(mo.fit_scaler(rows, names), "scaler"))
 
-    columns = [KEY, "y", "group_value", "split", "probability", "decision"]
+    # No later step needs the key, the least compressible column.
+    columns = ["y", "group_value", "split", "probability", "decision"]
     baseline = materialized(mo.score(mo.fit(plain), plain).select(columns), "scored-rows")
     scores = baseline.drop("decision").withColumn("score", F.col("probability"))
     routes = {
