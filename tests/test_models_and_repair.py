@@ -8,6 +8,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from fairspark.operators import mitigation as mx
@@ -46,6 +47,14 @@ def test_logistic_reload_scores_identically(spark, sf001, scratch_dir):
     assert n2 == names and len(names) == 17
 
 
+def test_trees_grow_from_bounded_parts_in_a_fixed_order(spark, monkeypatch):
+    monkeypatch.setattr(mo, "ROWS_PER_PART", 100)
+    rows = spark.range(0, 3000, 1, 1).selectExpr("array(double(id), double(id % 7)) AS features", "double(id % 2) AS label")
+    rows = rows.withColumn("vec", array_to_vector("features"))
+    once, again = (mo._dealt_for_trees(x, ["label"]).select("features").rdd.glom().collect() for x in (rows, rows.repartition(11)))
+    assert once == again and len(once) == 30 and max(map(len, once)) < 200
+
+
 def test_unknown_model_type_is_an_error():
     with pytest.raises(ValueError):
         mo.estimator("svm")
